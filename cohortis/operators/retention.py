@@ -102,15 +102,15 @@ def _flag_aggregates(anchor: Column, extra: Column | None = None) -> list[Column
     ]
 
 
-def retention_flags(rows: DataFrame) -> DataFrame:
+def retention_flags(rows: DataFrame, with_id_source: bool = False) -> DataFrame:
     """Flags for every (app_id, device_id) with an anchor install, zeros included.
 
     Activity is every non-install row with a valid time whose network and site
     equal the anchor's.  Output columns: the four attribution keys (the
     anchor's network and site), ``day1``, ``day2``, ``day3_plus`` and
-    ``install_time``.
+    ``install_time``, and with ``with_id_source`` the anchor row's ``user_id_type``.
     """
-    anchors = install_anchors(rows).drop("installs")
+    anchors = install_anchors(rows, with_id_source).drop("installs")
     activity = rows.where(~F.col("is_install") & F.col("t").isNotNull())
     buckets = time_day_buckets(activity, ATTRIBUTION_KEYS)
     joined = anchors.join(buckets, ATTRIBUTION_KEYS, "left")
@@ -118,6 +118,7 @@ def retention_flags(rows: DataFrame) -> DataFrame:
     return joined.groupBy(*ATTRIBUTION_KEYS).agg(
         *_flag_aggregates(F.col("install_time")),
         F.max("install_time").alias("install_time"),
+        *([F.max("user_id_type").alias("user_id_type")] if with_id_source else []),
     )
 
 
@@ -126,13 +127,16 @@ def retained_only(flags: DataFrame) -> DataFrame:
     return flags.where((F.col("day1") + F.col("day2") + F.col("day3_plus")) > 0)
 
 
-def install_retention(rows: DataFrame) -> DataFrame:
+def install_retention(rows: DataFrame, with_id_source: bool = False) -> DataFrame:
     """Retention per app and device credited to the install's network and site.
 
-    One row per device with an anchor install and at least one flag set.
+    One row per device with an anchor install and at least one flag set; with
+    ``with_id_source`` (rows from ``attribution_rows(..., with_id_source=True)``)
+    a last column ``user_id_type`` names the id column of the anchor row.
     """
-    return retained_only(retention_flags(rows)).select(
-        *ATTRIBUTION_KEYS, *[F.col(f).cast("int").alias(f) for f in FLAGS]
+    extra = ["user_id_type"] if with_id_source else []
+    return retained_only(retention_flags(rows, with_id_source)).select(
+        *ATTRIBUTION_KEYS, *[F.col(f).cast("int").alias(f) for f in FLAGS], *extra
     )
 
 
