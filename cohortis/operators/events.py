@@ -46,17 +46,20 @@ def match_any_device_id(ev: DataFrame, value: str) -> DataFrame:
     return ev.where(F.lit(value).isin(F.col("ios_ifa"), F.col("android_id"), F.col("open_udid")))
 
 
-def attribution_rows(ev: DataFrame, strict: bool = False, with_id_source: bool = False) -> DataFrame:
+def attribution_rows(
+    ev: DataFrame, strict: bool = False, with_id_source: bool = False, device: str | None = None
+) -> DataFrame:
     """Narrow attribution view of the log: one row per input row.
 
     Columns: ``app_id``, ``device_id``, ``network_id``, ``site_id`` (nulls read
     as NULL), ``t`` (valid epoch seconds or null) and ``is_install``.  A log
-    without ``site_id`` (the older record version) reads it as NULL.
+    without ``site_id`` (the older record version) reads it as NULL.  ``device``
+    names a column to use as the device id instead of the precedence rule.
     """
     site = null_text("site_id") if "site_id" in ev.columns else F.lit("NULL")
     cols = [
         null_text("app_id").alias("app_id"),
-        device_id().alias("device_id"),
+        (F.col(device) if device else device_id()).alias("device_id"),
         null_text("network_id").alias("network_id"),
         site.alias("site_id"),
         epoch_seconds("timestamp", strict).alias("t"),

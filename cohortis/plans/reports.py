@@ -72,3 +72,19 @@ def legacy_log_union(spark: SparkSession, root: str) -> DataFrame:
 def cross_version_install_retention(spark: SparkSession, root: str) -> DataFrame:
     """Install retention over both record versions taken together."""
     return ret.install_retention(attribution_rows(legacy_log_union(spark, root)))
+
+
+def device_identity_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Ids linked into physical devices across apps and both record versions."""
+    from cohortis.operators.identity import identity_graph
+
+    return identity_graph(legacy_log_union(spark, root))
+
+
+def identity_resolved_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Install retention keyed by the linked physical device."""
+    from cohortis.operators.identity import identity_graph, resolve_to_components
+
+    graph = identity_graph(legacy_log_union(spark, root))
+    ev = resolve_to_components(tracking_events(spark, root), graph)
+    return ret.install_retention(attribution_rows(ev, device="physical_device"))
