@@ -88,3 +88,16 @@ def identity_resolved_retention(spark: SparkSession, root: str) -> DataFrame:
     graph = identity_graph(legacy_log_union(spark, root))
     ev = resolve_to_components(tracking_events(spark, root), graph)
     return ret.install_retention(attribution_rows(ev, device="physical_device"))
+
+
+def retention_propensity_model(spark: SparkSession, root: str, cutoff: int | None = None) -> DataFrame:
+    """Scores recent installs by the chance of activity three or more days later.
+
+    Trained on installs before ``cutoff`` (epoch seconds); left out, the cutoff
+    puts the 14 scored days just before the last three days of installs.
+    """
+    from cohortis.operators.propensity import default_cutoff, first_day_features, train_and_score
+
+    ev = tracking_events(spark, root)
+    features = first_day_features(ev, attribution_rows(ev)).checkpoint()
+    return train_and_score(features, cutoff if cutoff is not None else default_cutoff(features))
