@@ -16,8 +16,12 @@ from cohortis.functions.columns import device_id
 from cohortis.operators.retention import DEVICE_KEYS, install_anchors, retained_only
 from cohortis.schema import DEVICE_ID_COLUMNS
 
-# Relative standard deviation asked of HyperLogLog++; the reports promise 5 %.
+# Relative standard deviation asked of HyperLogLog++; the reports promise 5 %
+# on every row.  Per-day counts have many groups, so their sketches stay
+# small (16k registers); network reach has few groups and affords 64k, which
+# keeps the mid-range bias of the estimator well inside 5 %.
 DISTINCT_RSD = 0.01
+REACH_RSD = 0.005
 
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group.
 QUANTILE_ACCURACY = 10000
@@ -53,7 +57,7 @@ def daily_active_devices(rows: DataFrame, approximate: bool = False) -> DataFram
 def network_reach(rows: DataFrame) -> DataFrame:
     """Estimated distinct devices per network over the whole log."""
     return rows.groupBy("network_id").agg(
-        F.approx_count_distinct("device_id", DISTINCT_RSD).cast("double").alias("reach_est")
+        F.approx_count_distinct("device_id", REACH_RSD).cast("double").alias("reach_est")
     )
 
 
