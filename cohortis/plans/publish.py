@@ -12,12 +12,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortis.functions import epoch_seconds
 from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
 from cohortis.operators.quality import export_line_reason, parse_export_lines
-from cohortis.schema import RETENTION_COLUMNS, RETENTION_SCHEMA
+from cohortis.schema import EVENT_SCHEMA, RETENTION_COLUMNS, RETENTION_SCHEMA
 from cohortis.session import new_run_dir
 from cohortis.sources import files, warehouse
 from cohortis.sources.log import read_table, tracking_events
@@ -68,9 +69,6 @@ def ingest(ev: DataFrame, table_path: str, quarantine_path: str) -> None:
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested table in input column order, ``d`` kept as text."""
-    from cohortis.schema import EVENT_SCHEMA
-    from pyspark.sql import types as T
-
     schema = T.StructType(
         [f for f in EVENT_SCHEMA.fields if f.name != "d"]
         + [T.StructField("event_time", T.LongType(), True), T.StructField("d", T.StringType(), True)]
@@ -161,11 +159,11 @@ def retention_export(
     if target_table is None:
         target_table = warehouse.create_table(spark, f"{db}.retention", RETENTION_SCHEMA)
     quarantine_table = quarantine_table or f"{db}.export_quarantine"
-    before = spark.table(target_table).count()
-    if before:
-        raise ValueError(f"{target_table} is not empty; the appended rows could not be told apart")
-    export_lines(spark, read_table(spark, root, "export_lines"), target_table, quarantine_table)
-    return spark.table(target_table)
+    lines = read_table(spark, root, "export_lines")
+    export_lines(spark, lines, target_table, quarantine_table)
+    # The append has no update key, so a rerun appends the same rows again;
+    # the rows of this run are the good lines, bound exactly as appended.
+    return parse_export_lines(lines)
 
 
 # ---------------------------------------------------------------- staging table upkeep

@@ -103,3 +103,36 @@ def test_staging_table_upkeep(spark):
     assert out.columns == [f.name for f in RETENTION_SCHEMA.fields]
     assert sorted(r["device_id"] for r in out.collect()) == ["e", "f", "g"]
     assert spark.table(f"{db}.facts").count() == 5
+
+
+def test_ingest_rerun_replaces_only_its_days(spark):
+    from cohortis.plans.publish import ingest, read_ingested
+
+    run = scratch()
+    a, b = events(spark, 3, "2025-03-01"), events(spark, 2, "2025-03-02")
+    bad = spark.createDataFrame([("app", "x", None, None, None, None, "e", "t", None, "NaN", None, "c1", "2025-03-01")], EVENT_SCHEMA)
+    ingest(a.unionByName(b).unionByName(bad), f"{run}/t", f"{run}/q")
+    ingest(events(spark, 1, "2025-03-01"), f"{run}/t", f"{run}/q")
+    got = read_ingested(spark, f"{run}/t")
+    assert {r["d"]: r["n"] for r in got.groupBy("d").agg(F.count(F.lit(1)).alias("n")).collect()} == {
+        "2025-03-01": 1,
+        "2025-03-02": 2,
+    }
+    assert got.columns[-1] == "event_time"
+
+
+def test_export_rerun_appends_again_and_quarantines(spark, sf001):
+    from cohortis.operators.quality import export_line_validation
+    from cohortis.plans.publish import retention_export
+    from cohortis.sources.log import read_table
+
+    run = scratch()
+    warehouse.create_database(spark, "export_test", f"{run}/wh")
+    target = warehouse.create_table(spark, "export_test.retention", RETENTION_SCHEMA)
+    first = retention_export(spark, sf001, target, "export_test.quarantine").count()
+    retention_export(spark, sf001, target, "export_test.quarantine")
+    assert spark.table(target).count() == 2 * first
+    bad = export_line_validation(read_table(spark, sf001, "export_lines")).count()
+    assert spark.table("export_test.quarantine").count() == 2 * bad > 0
+    with pytest.raises(ValueError):
+        warehouse.append_by_position(spark, spark.table(target).drop("day1"), target)
