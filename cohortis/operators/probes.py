@@ -55,7 +55,16 @@ def probe(ev: DataFrame, day: str, predicate: Column, limit: int | None = None)
     limit stops the scan early instead of sorting the whole day.
     """
     rows = ev.where((F.col("d") == F.lit(day)) & predicate)
-    return rows.limit(limit) if limit is not None else rows
+    return limit_rows(rows, limit) if limit is not None else rows
+
+
+def limit_rows(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """Any ``n`` rows; with ``order_by`` (a unique key) the same ``n`` rows on every run.
+
+    The ordered form is a distributed top-n: each task keeps its best ``n``
+    before a single small merge, so nothing is sorted in full.
+    """
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
 def day_probe_report(ev: DataFrame) -> DataFrame:

@@ -113,3 +113,13 @@ def test_time_parsing(spark):
     values = ["1400544000", " 1400544000 ", "+5", "-1", "0", "1.4e9", "NaN", "", None, "9223372036854775808", "１７"]
     rows = attribution_rows(frame(spark, [record(ts=v) for v in values])).collect()
     assert [r["t"] for r in rows] == [1400544000, 1400544000, 5, -1, 0, None, None, None, None, None, None]
+
+
+def test_first_seen_offset_and_ordered_limit(spark):
+    from cohortis.operators.probes import limit_rows
+    from cohortis.operators.retention import first_seen_offset
+
+    df = spark.createDataFrame([("a", 5), ("a", 9), ("b", 3), ("b", None)], "k string, t long")
+    got = sorted((r["k"], r["t"], r["offset"]) for r in first_seen_offset(df, ["k"]).collect() if r["t"] is not None)
+    assert got == [("a", 5, 0), ("a", 9, 4), ("b", 3, 0)]
+    assert [r["t"] for r in limit_rows(df.where("t is not null"), 2, ["t"]).collect()] == [3, 5]
