@@ -136,3 +136,15 @@ def test_export_rerun_appends_again_and_quarantines(spark, sf001):
     assert spark.table("export_test.quarantine").count() == 2 * bad > 0
     with pytest.raises(ValueError):
         warehouse.append_by_position(spark, spark.table(target).drop("day1"), target)
+
+
+def test_avro_day_folders_and_catalog_partition(spark):
+    root = scratch()
+    for day in ("2025-03-01", "2025-03-02"):
+        events(spark, 2, day).drop("d").write.format(log.AVRO).save(f"{root}/d={day}/collector")
+    got = log.day_folder_scan(spark, root, "2025-03-0[12]", fmt=log.AVRO)
+    assert got.count() == 4 and got.columns == EVENT_COLUMNS
+    got.write.partitionBy("d").saveAsTable("avro_days_test")
+    one = log.partitioned_table_scan(spark, "avro_days_test", "2025-03-02")
+    assert one.count() == 2
+    assert "PartitionFilters: [isnotnull(d" in one._jdf.queryExecution().executedPlan().toString()
