@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortis.llm import language_mix, pattern_packing, quality_rules, secret_scan, simhash_dedup, token_files
+from cohortis.llm import language_mix, pattern_packing, quality_rules, secret_scan, simhash_dedup, token_files, vector_dedup
 from cohortis.llm.shared import hash_part, table
 from cohortis.session import new_run_dir
 
@@ -17,6 +17,11 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every embedding, by cosine of 0.9 or more."""
+    return vector_dedup.near_duplicate_vectors(table(spark, root, "embeddings"), least=0.9)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The main language of every document, learned from three quarters of the documents."""
     docs = table(spark, root, "documents").withColumn("held_out", hash_part("doc_id", 4) == 2)
