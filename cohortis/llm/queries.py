@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortis.llm import language_mix, pattern_packing, quality_rules, secret_scan, simhash_dedup, token_files, vector_dedup
+from cohortis.llm import benchmark_overlap, language_mix, pattern_packing, quality_rules, secret_scan, simhash_dedup, token_files, vector_dedup
 from cohortis.llm.shared import hash_part, table
 from cohortis.session import new_run_dir
 
@@ -62,6 +62,11 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scores.select("doc_id", (hash_part("doc_id", 5) == 0).alias("held_out"), "score", "predicted")
 
 
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document and benchmark passage that it holds."""
+    return benchmark_overlap.benchmark_overlaps(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 1024 tokens."""
     return pattern_packing.pack(table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), end_id=2, capacity=1024)
