@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortis.llm import benchmark_overlap, language_mix, pattern_packing, quality_rules, secret_scan, simhash_dedup, token_files, vector_dedup
+from cohortis.llm import benchmark_overlap, language_mix, pattern_packing, quality_rules, recurrent_lm, secret_scan, simhash_dedup, token_files, vector_dedup
 from cohortis.llm.shared import hash_part, table
 from cohortis.session import new_run_dir
 
@@ -29,6 +29,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", (hash_part("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score", "languages")
 
 
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document, by a model of six sevenths of them and by word counts."""
+    docs = table(spark, root, "documents")
+    scores = recurrent_lm.score_documents(docs, docs.where(hash_part("doc_id", 7) != 2))
+    return scores.select("doc_id", (hash_part("doc_id", 7) == 2).alias("held_out"), *scores.columns[1:])
+
+
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Where each document's ids begin in the corpus's token files, how many there are, and their checksum."""
     path = new_run_dir(spark, "tokens")
