@@ -13,10 +13,13 @@ from array import array
 
 #: A word before punctuation; any other run up to white space; white space at the end.  An apostrophe stays
 #: with its word, since tokenizers have tokens such as 's.
-PIECE = re.compile(r"\s*[^\W\d_]+(?=[!-&(-/:-@\[-`{-~])|\s*\S+|\s+")
+_WORD = r"[^\W\d_]+(?=[!-&(-/:-@\[-`{-~])"
+PIECE = re.compile(rf"\s*{_WORD}|\s*\S+|\s+")
+#: The same without white space, for tokenizers that drop it.
+BARE_PIECE = re.compile(rf"{_WORD}|\S+")
 
 #: Pieces kept in a worker's cache, about 150 bytes each.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 1_000_000
 
 
 class Encoder:
@@ -30,6 +33,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.plain = ids("\n A b") == ids("a B")  # neither white space nor case count
 
     @classmethod
     def of(cls, path: str) -> Encoder:
@@ -41,7 +46,11 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.cache) > CACHED_PIECES:
             self.cache.clear()
-        cache, split = self.cache, [PIECE.findall(text) for text in texts]
+        if self.plain:  # bytes lower A-Z alone, which has no exceptions
+            split = [BARE_PIECE.findall(text.encode().lower().decode()) for text in texts]
+        else:
+            split = [PIECE.findall(text) for text in texts]
+        cache = self.cache
         new = list(set().union(*split).difference(cache))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
