@@ -95,7 +95,7 @@ def latent_words(passages: DataFrame, number: dict[str, int], weight: np.ndarray
 
         parts = passages.select("text").mapInPandas(multiply, "block int, part binary").groupBy("block")
         rows = sorted(parts.applyInPandas(add, "block int, part binary").collect())
-        return np.concatenate([np.frombuffer(r["part"]) for r in rows]).reshape(basis.shape)
+        return np.concatenate([np.frombuffer(r["part"]) for r in rows]).reshape(basis.shape) if rows else np.zeros_like(basis)
 
     basis = np.random.default_rng(seed).standard_normal((len(weight), min(rank, len(weight))))
     basis = np.linalg.qr(through(basis))[0]

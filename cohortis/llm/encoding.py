@@ -12,11 +12,12 @@ import re
 from array import array
 
 #: A word before punctuation; any other run up to white space; white space at the end.  An apostrophe stays
-#: with its word, since tokenizers have tokens such as 's.
-_WORD = r"[^\W\d_]+(?=[!-&(-/:-@\[-`{-~])"
+#: with its word, since tokenizers have tokens such as 's, and so does punctuation after letters of other scripts,
+#: some of which end in a mark once they are lower-cased.
+_WORD = r"[^\W\d_]+(?<=[A-Za-zÀ-ÖØ-öø-ÿ])(?=[!-&(-/:-@\[-`{-~])"
 PIECE = re.compile(rf"\s*{_WORD}|\s*\S+|\s+")
-#: The same without white space, for tokenizers that drop it.
-BARE_PIECE = re.compile(rf"{_WORD}|\S+")
+#: The same without ASCII white space, for tokenizers that drop it.
+BARE_PIECE = re.compile(rf"{_WORD}|[^\t-\r ]+")
 
 #: Pieces kept in a worker's cache, about 150 bytes each.
 CACHED_PIECES = 1_000_000

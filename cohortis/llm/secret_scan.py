@@ -42,6 +42,8 @@ COMMON_WORDS = (
 ).split()
 
 _RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
+#: Any other run of letters counts as a word of a large dictionary, so that prose after a credential name stays.
+_LETTERS, _DICTIONARY_COST = re.compile(r"[^\W\d_][a-zß-ÿ]{2,}"), 5.0
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _NEXT_KEYS = {(a, b) for row in _KEY_ROWS for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
@@ -73,6 +75,8 @@ def guess_cost(value: str) -> float:
             if rank:
                 capital = 0.0 if value[i:end] == low[i:end] else 0.5
                 best[end] = min(best[end], best[i] + log10(rank) + 0.5 + capital)
+        if (not i or not value[i - 1].isalpha()) and (letters := _LETTERS.match(value, i)):
+            best[letters.end()] = min(best[letters.end()], best[i] + _DICTIONARY_COST)
         if value[i].isdigit() and (date := _DATE.match(value, i)):
             best[date.end()] = min(best[date.end()], best[i] + (2.0 if date.end() - i == 4 else 4.5))
     return best[size]
