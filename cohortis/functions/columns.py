@@ -22,8 +22,8 @@ SECONDS_PER_DAY = 86400
 # Largest epoch second whose UTC date still lies in year 9999.
 LAST_SECOND_OF_9999 = 253402300799
 
-# A time value is a base-10 integer with an optional sign.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# A time value is a base-10 integer with an optional sign, up to the very end of the text.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def null_text(name: str) -> Column:
@@ -53,15 +53,15 @@ def epoch_seconds(name: str = "timestamp", strict: bool = False) -> Column:
     The value is read after removing surrounding spaces, as a base-10 integer
     with an optional sign that fits 64 bits; anything else (null, empty,
     fractions, exponents, ISO text, non-ASCII digits) gives null.  With
-    ``strict`` an invalid non-null value fails the job instead.
+    ``strict`` a null or invalid value fails the job instead.
     """
     text = F.trim(F.col(name))
-    parsed = F.when(text.rlike(_INTEGER_TEXT), text.try_cast("long"))
+    parsed = F.when(text.rlike(INTEGER_TEXT), text.try_cast("long"))
     if not strict:
         return parsed
     return F.when(
-        F.col(name).isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparsable event time: "), F.col(name))),
+        parsed.isNull(),
+        F.raise_error(F.concat(F.lit("unparsable event time: "), null_text(name))),
     ).otherwise(parsed)
 
 

@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortis.functions import in_calendar_range, null_text, utc_date_text
-from cohortis.functions.columns import device_id
-from cohortis.operators.retention import DEVICE_KEYS, install_anchors, retained_only
+from cohortis.functions import SECONDS_PER_DAY, in_calendar_range, utc_date_text
+from cohortis.operators.retention import ATTRIBUTION_KEYS, DEVICE_KEYS, FLAGS, install_anchors, retained_only
 from cohortis.schema import DEVICE_ID_COLUMNS
 
 # Relative standard deviation asked of HyperLogLog++; the reports promise 5 %
 # on every row.  Per-day counts have many groups, so their sketches stay
 # small (16k registers); network reach has few groups and affords 64k, which
 # keeps the mid-range bias of the estimator well inside 5 %.
-DISTINCT_RSD = 0.01
+# Registers of a distinct-count sketch, as a power of two: an error of about 1 %.
+SKETCH_BITS = 14
 REACH_RSD = 0.005
 
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group.
@@ -48,9 +48,8 @@ def daily_active_devices(rows: DataFrame, approximate: bool = False) -> DataFram
     """Distinct devices per app and UTC day of event time, installs included."""
     dated = _dated(rows, "t", "day")
     if approximate:
-        return dated.groupBy("app_id", "day").agg(
-            F.approx_count_distinct("device_id", DISTINCT_RSD).cast("double").alias("active_devices_est")
-        )
+        sketch = F.hll_sketch_agg(F.xxhash64("device_id"), SKETCH_BITS)  # sketches skip the empty string, which is an id
+        return dated.groupBy("app_id", "day").agg(F.hll_sketch_estimate(sketch).cast("double").alias("active_devices_est"))
     return dated.groupBy("app_id", "day").agg(F.count_distinct("device_id").alias("active_devices"))
 
 
@@ -168,20 +167,73 @@ def install_cohort_retention(flags: DataFrame) -> DataFrame:
     )
 
 
-def device_rows(ev: DataFrame) -> DataFrame:
-    """App (NULL-read) and resolved device id of every row."""
-    return ev.select(null_text("app_id").alias("app_id"), device_id().alias("device_id"))
+def daily_retention_rates(flags: DataFrame) -> DataFrame:
+    """Shares of the devices installed on a UTC day that are retained, per app; every device weighs the same."""
+    return (
+        _dated(flags, "install_time", "install_day")
+        .groupBy("app_id", "install_day")
+        .agg(F.count(F.lit(1)).alias("installs"), *[F.avg(f).alias(f"{f}_rate") for f in FLAGS])
+    )
+
+
+def reinstall_attribution_changes(rows: DataFrame) -> DataFrame:
+    """Devices whose anchor install has another network than an earlier install, with the latest such install."""
+    installs = rows.where(F.col("is_install") & F.col("t").isNotNull() & (F.col("t") != 0))
+    earlier = installs.select(*DEVICE_KEYS, "t", F.col("network_id").alias("n")).distinct()
+    changed = (
+        install_anchors(rows)
+        .join(earlier, DEVICE_KEYS)
+        .where((F.col("t") < F.col("install_time")) & (F.col("n") != F.col("network_id")))
+    )
+    return (
+        changed.groupBy(*DEVICE_KEYS, "network_id", "install_time")
+        .agg(F.max(F.struct("t", "n")).alias("previous"))
+        .select(
+            *DEVICE_KEYS, "network_id", "install_time",
+            F.col("previous.n").alias("previous_network_id"), F.col("previous.t").alias("previous_install_time"),
+        )
+    )
+
+
+def first_purchase_timing(rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Installed devices per app and network by the time of their first purchase after the install.
+
+    ``purchases`` are the attribution rows of purchases alone.  Purchases meet their anchors in an inner join, whose
+    hot keys can be split, and only one row per buying device is joined back.
+    """
+    anchors = install_anchors(rows).select(*ATTRIBUTION_KEYS, "install_time")
+    first = (
+        purchases.select(*ATTRIBUTION_KEYS, "t").distinct().join(anchors, ATTRIBUTION_KEYS)
+        .where(F.col("t") >= F.col("install_time"))
+        .groupBy(*DEVICE_KEYS)
+        .agg(F.min(F.try_subtract("t", "install_time")).alias("x"))
+    )
+    x, day = F.col("x"), SECONDS_PER_DAY
+    return (
+        anchors.join(first, DEVICE_KEYS, "left")
+        .groupBy("app_id", "network_id")
+        .agg(
+            F.count(F.lit(1)).alias("installs"),
+            F.count_if(x <= day).alias("day0"),
+            F.count_if((x > day) & (x <= 2 * day)).alias("day1"),
+            F.count_if((x > 2 * day) & (x <= 3 * day)).alias("day2"),
+            F.count_if(x > 3 * day).alias("day3_plus"),
+            F.count_if(x.isNull()).alias("no_purchase"),
+        )
+    )
 
 
 __all__ = [
     "attribution_match_rate",
     "daily_active_devices",
-    "device_rows",
+    "daily_retention_rates",
+    "first_purchase_timing",
     "install_cohort_retention",
     "multi_install_devices",
     "network_install_summary",
     "network_reach",
     "retained_only",
+    "reinstall_attribution_changes",
     "return_delay_quantiles",
     "shared_device_ids",
     "top_networks_by_retained_installs",

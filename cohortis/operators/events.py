@@ -14,38 +14,6 @@ from pyspark.sql import functions as F
 from cohortis.functions import device_id, device_id_source, epoch_seconds, is_install, null_text
 
 
-def project_events(ev: DataFrame, with_site: bool = True) -> DataFrame:
-    """Keeps the tracking fields the jobs read; ``with_site`` adds ``site_id``."""
-    cols = ["app_id", "network_id"] + (["site_id"] if with_site else [])
-    cols += ["ios_ifa", "android_id", "open_udid", "event_name", "event_type", "event_annotation", "timestamp"]
-    return ev.select(*cols)
-
-
-def fill_null_sentinel(ev: DataFrame, cols: list[str]) -> DataFrame:
-    """Null becomes the text NULL in ``cols``; the empty string is untouched."""
-    return ev.fillna("NULL", subset=cols)
-
-
-def resolve_device_id(ev: DataFrame, name: str = "device_id") -> DataFrame:
-    """Adds the device id chosen by precedence (iOS, Android, OpenUDID, else NULL)."""
-    return ev.withColumn(name, device_id())
-
-
-def parse_epoch_seconds(ev: DataFrame, strict: bool = False, name: str = "t") -> DataFrame:
-    """Adds the event time as 64-bit epoch seconds; null when not a valid integer."""
-    return ev.withColumn(name, epoch_seconds("timestamp", strict))
-
-
-def classify_install(ev: DataFrame, name: str = "is_install") -> DataFrame:
-    """Adds a never-null flag: true for installs, false for activity."""
-    return ev.withColumn(name, is_install())
-
-
-def match_any_device_id(ev: DataFrame, value: str) -> DataFrame:
-    """Rows where any of the three id columns equals ``value``, with no precedence."""
-    return ev.where(F.lit(value).isin(F.col("ios_ifa"), F.col("android_id"), F.col("open_udid")))
-
-
 def attribution_rows(
     ev: DataFrame, strict: bool = False, with_id_source: bool = False, device: str | None = None
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ from cohortis.operators.retention import DEVICE_KEYS, retention_flags
 
 SCORING_DAYS = 14
 
+# Apps are hashed into so many features, however many there are.
+APP_SLOTS = 1024
+
 NUMERIC_FEATURES = [
     "events_1d",
     "matched_events_1d",
@@ -53,28 +56,32 @@ def first_day_features(ev: DataFrame, rows: DataFrame) -> DataFrame:
         )
         .where(~F.col("install_row") & F.col("t").isNotNull())
         .drop("install_row")
+        .distinct()
     )
-    joined = flags.join(activity, DEVICE_KEYS, "left")
-    offset = F.col("t") - F.col("install_time")
-    in_day = (offset > 0) & (offset <= SECONDS_PER_DAY)
+    # An inner join lets adaptive execution split a hot device on either side; devices without activity come back after it.
+    offset = F.try_subtract("t", "install_time")
+    first_day = flags.join(activity, DEVICE_KEYS).where((offset > 0) & (offset <= SECONDS_PER_DAY))
     matched = (F.col("act_network") == F.col("network_id")) & (F.col("act_site") == F.col("site_id"))
-    return joined.groupBy(*DEVICE_KEYS, "network_id", "site_id", "install_time", "day3_plus").agg(
-        F.count_if(in_day).cast("double").alias("events_1d"),
-        F.count_if(in_day & matched).cast("double").alias("matched_events_1d"),
-        F.count_distinct(F.when(in_day, F.col("event_name"))).cast("double").alias("event_names_1d"),
-        F.count_if(in_day & F.col("purchase")).cast("double").alias("purchases_1d"),
-        F.count_distinct(F.when(in_day, F.floor(offset / 3600))).cast("double").alias("active_hours_1d"),
-        F.coalesce(F.max(F.when(in_day, offset)) / SECONDS_PER_DAY, F.lit(0.0)).cast("double").alias("last_offset_1d"),
-        F.max((F.col("network_id") == F.lit("NULL")).cast("double")).alias("organic"),
+    counted = first_day.groupBy(*DEVICE_KEYS).agg(
+        F.count("*").cast("double").alias("events_1d"),
+        F.count_if(matched).cast("double").alias("matched_events_1d"),
+        F.count_distinct("event_name").cast("double").alias("event_names_1d"),
+        F.count_if("purchase").cast("double").alias("purchases_1d"),
+        F.count_distinct(F.floor(offset / 3600)).cast("double").alias("active_hours_1d"),
+        (F.max(offset) / SECONDS_PER_DAY).alias("last_offset_1d"),
+    )
+    return (
+        flags.join(counted, DEVICE_KEYS, "left")
+        .withColumn("organic", (F.col("network_id") == F.lit("NULL")).cast("double"))
+        .fillna(0.0, subset=NUMERIC_FEATURES)
     )
 
 
 def _pipeline() -> Pipeline:
-    app_index = StringIndexer(inputCol="app_id", outputCol="app_index", handleInvalid="keep")
-    app_vec = OneHotEncoder(inputCols=["app_index"], outputCols=["app_vec"], handleInvalid="keep")
+    app_vec = FeatureHasher(inputCols=["app_id"], outputCol="app_vec", numFeatures=APP_SLOTS)
     assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "app_vec"], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
-    return Pipeline(stages=[app_index, app_vec, assembler, model])
+    return Pipeline(stages=[app_vec, assembler, model])
 
 
 def train_and_score(features: DataFrame, cutoff: int) -> DataFrame:

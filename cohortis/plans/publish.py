@@ -50,8 +50,8 @@ def ingest_reason():
 def ingest(ev: DataFrame, table_path: str, quarantine_path: str) -> None:
     """Writes accepted rows (with ``event_time``) partitioned by day folder, rejected rows with a reason.
 
-    Dynamic partition overwrite makes a rerun replace exactly the day folders
-    present in its input and leave every other day intact.
+    A rerun replaces the days of its input in both tables, also where a day now has no row, and leaves every other
+    day intact.
     """
     tagged = ev.withColumn("reason", ingest_reason())
     # The input is read twice (accepted and rejected); a cached copy would be
@@ -65,6 +65,12 @@ def ingest(ev: DataFrame, table_path: str, quarantine_path: str) -> None:
         .parquet(table_path)
     )
     rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("d").parquet(quarantine_path)
+    # Dynamic overwrite touches only days that have rows; the others of the input get an empty folder.
+    good = F.count_if(F.col("reason").isNull())
+    for row in tagged.where("d is not null").groupBy("d").agg(good.alias("good"), F.count("*").alias("all")).collect():
+        for rows, path, held in ((accepted, table_path, row["good"]), (rejected, quarantine_path, row["all"] - row["good"])):
+            if not held:
+                files.replace_with_nothing(rows.drop("d"), files.day_folder(path, row["d"]))
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:

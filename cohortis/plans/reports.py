@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortis.operators import analytics as an
 from cohortis.operators import retention as ret
@@ -64,6 +65,22 @@ def install_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return an.install_cohort_retention(ret.retention_flags(_rows(spark, root)))
 
 
+def daily_retention_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Retention rates per app and install day over all installed devices."""
+    return an.daily_retention_rates(ret.retention_flags(_rows(spark, root)))
+
+
+def reinstall_attribution_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Devices whose anchor install is credited to another network than an earlier install."""
+    return an.reinstall_attribution_changes(_rows(spark, root))
+
+
+def first_purchase_timing(spark: SparkSession, root: str) -> DataFrame:
+    """Per app and network, when installed devices first buy."""
+    bought = tracking_events(spark, root).where(F.col("event_annotation") == "iap")
+    return an.first_purchase_timing(_rows(spark, root), attribution_rows(bought).where("t is not null"))
+
+
 def legacy_log_union(spark: SparkSession, root: str) -> DataFrame:
     """Both record versions as one log in the current columns."""
     return tracking_events(spark, root).unionByName(as_current_version(tracking_legacy(spark, root)))

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
+from cohortis.schema import RETENTION_SCHEMA
+from cohortis.session import new_run_dir
+from cohortis.sources import files
 from cohortis.sources.log import tracking_events
 
 
-def install_retention(spark: SparkSession, root: str) -> DataFrame:
+def install_retention(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Per app and device: active 1, 2 and 3+ days after the anchor install.
 
     Credited to the anchor install's network and site; devices with no flag
-    set are left out, as in the published result files.
+    set are left out.  The result is written as headerless tab-separated lines
+    to ``out_path``, a new run folder if left out, and read back from there.
     """
-    return ret.install_retention(attribution_rows(tracking_events(spark, root)))
+    path = out_path or new_run_dir(spark, "install-retention")
+    files.tsv_sink(ret.install_retention(attribution_rows(tracking_events(spark, root))), path)
+    return files.tsv_scan(spark, path, RETENTION_SCHEMA)
 
 
 def retention_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -37,6 +45,38 @@ def match_install_activity(spark: SparkSession, root: str) -> DataFrame:
     return ret.match_install_activity(attribution_rows(tracking_events(spark, root)))
 
 
-def event_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Repeat-event retention mask per app, network, device and kind of event."""
-    return ret.event_retention(tracking_events(spark, root))
+_MASK_SCHEMA = T.StructType([*[T.StructField(k, T.StringType()) for k in ret.EVENT_KEYS], T.StructField("retention_mask", T.IntegerType())])
+
+
+def event_retention(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Repeat-event retention mask per app, network, device and kind of event.
+
+    Written as headerless tab-separated lines to ``out_path``, a new run folder if left out, and read back from
+    there.  Event names hold tabs and line breaks, so values are escaped.
+    """
+    path = out_path or new_run_dir(spark, "event-retention")
+    masks = ret.event_retention(tracking_events(spark, root))
+    masks.select(files.escaped_line(_MASK_SCHEMA.names).alias("value")).write.mode("overwrite").text(path)
+    return files.escaped_scan(spark, path, _MASK_SCHEMA)
+
+
+def event_retention_file(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """The lines of repeat-event retention in byte order of their keys, numbered from 0.
+
+    The text files below ``out_path`` hold the same order by file name.  Each sorted partition is numbered on its
+    own and then moved up by the lines of those before it.
+    """
+    path = out_path or new_run_dir(spark, "event-retention-lines")
+    masks = ret.event_retention(tracking_events(spark, root))
+    lines = masks.select(files.escaped_line(ret.EVENT_KEYS).alias("key"), "retention_mask").orderBy("key")
+    line = F.concat_ws("\t", "key", F.col("retention_mask").cast("string")).alias("line")
+    placed = f"{path}-placed"
+    lines.select(line, F.monotonically_increasing_id().alias("at")).write.parquet(placed)
+    rows = spark.read.schema("line string, at long").parquet(placed)
+    rows.orderBy("at").select("line").write.text(path)
+    part = F.shiftright("at", 33)
+    before = F.coalesce(F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = rows.groupBy(part.alias("part")).agg(F.count("*").alias("held")).select("part", before.alias("before"))
+    return rows.withColumn("part", part).join(starts, "part").select(
+        (F.col("at").bitwiseAND(F.lit((1 << 33) - 1)) + F.col("before")).alias("line_no"), "line"
+    )

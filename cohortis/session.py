@@ -66,24 +66,3 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder for one run of one job, unique under the shared work folder."""
     path = os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
     return path
-
-
-_SHIPPED: set[int] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable in Python workers (needed by pandas-based steps).
-
-    The package is zipped once per session into the shared work folder and
-    added with ``addPyFile``, which distributes it to every executor.
-    """
-    key = id(spark.sparkContext)
-    if key in _SHIPPED:
-        return
-    import shutil
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(new_run_dir(spark, "package"), "cohortis")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="cohortis")
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(key)

@@ -8,11 +8,13 @@ silently shifting columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortis.functions import tsv_line
+from cohortis.functions import NULL_TEXT, tsv_line
+
+_ESCAPES = [("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")]
 
 
 def tsv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -27,7 +29,7 @@ def tsv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """
     fields = F.split(F.col("value"), "\t", -1)
     return spark.read.text(path).select(
-        [F.element_at(fields, i + 1).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+        [F.try_element_at(fields, F.lit(i + 1)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
 
 
@@ -45,11 +47,33 @@ def replace_day_partition(df: DataFrame, root: str, day: str) -> str:
     return path
 
 
-def key_ordered_output(df: DataFrame, keys: list[str], single_file: bool = False) -> DataFrame:
-    """Rows in byte order of ``keys``; one partition only on request.
+def escaped_line(names: list[str]) -> Column:
+    """One tab-separated line that any value survives: backslash, tab and line breaks are written as ``\\\\``, ``\\t``, ``\\n``, ``\\r``."""
+    fields = []
+    for name in names:
+        text = F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT))
+        for plain, written in _ESCAPES:
+            text = F.replace(text, F.lit(plain), F.lit(written))
+        fields.append(text)
+    return F.concat_ws("\t", *fields)
 
-    Range partitioning keeps the sort distributed; a single file funnels every
-    row through one task and is meant for small results.
-    """
-    ordered = df.orderBy(*keys)
-    return ordered.coalesce(1) if single_file else ordered
+
+def escaped_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Reads lines of :func:`escaped_line` back into the exact values."""
+
+    def plain(part: Column) -> Column:
+        for value, written in _ESCAPES[1:]:
+            part = F.replace(part, F.lit(written), F.lit(value))
+        return part
+
+    fields = F.split(F.col("value"), "\t", -1)
+    # Pairs of backslashes are cut out first, so that what follows one is not read with it.
+    values = F.transform(fields, lambda v: F.array_join(F.transform(F.split(v, r"\\\\", -1), plain), "\\"))
+    return spark.read.text(path).select(
+        [F.try_element_at(values, F.lit(i + 1)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    )
+
+
+def replace_with_nothing(df: DataFrame, path: str) -> None:
+    """Replaces a Parquet folder by one with the columns of ``df`` and no rows."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("overwrite").parquet(path)

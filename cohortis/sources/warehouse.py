@@ -57,11 +57,6 @@ def append_by_position(spark: SparkSession, df: DataFrame, table: str) -> int:
     return len(columns)
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").where(F.col("col_name") == "Location").collect()
-    return rows[0]["data_type"]
-
-
 def replace_contents(spark: SparkSession, table: str, df: DataFrame, version_root: str) -> str:
     """Writes ``df`` as a new version folder and points ``table`` at it in one catalog step.
 

@@ -11,9 +11,8 @@ restarted at any point without losing or repeating rows:
   replayed after a failure replaces its earlier attempt instead of adding to
   it.  Reading the report merges the partials: min/max and distinct sets are
   idempotent, counts are summed once per batch folder.
-* Deduplication needs each event's last kept copy; that is per-key state in
-  Spark's state store, advanced with ``applyInPandasWithState`` because the
-  72-hour rule is sequential per event.
+* Deduplication needs each event's last kept copy; the rows it has kept so
+  far are that memory.
 
 ``run_*`` functions process everything available (``availableNow``) and
 return; the same query started with a processing-time trigger runs
@@ -22,19 +21,16 @@ continuously.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cohortis.functions import SECONDS_PER_DAY, epoch_seconds, floor_div, in_calendar_range, utc_date_text
 from cohortis.operators import probes as P
 from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
 from cohortis.plans.publish import ingest_reason
-from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, TRACKING_FIELDS
-from cohortis.session import ship_package
+from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, RETENTION_SCHEMA, TRACKING_FIELDS
 
 # Copies of one event received within this many seconds of a kept copy are dropped.
 DEDUP_SECONDS = 72 * 3600
@@ -130,11 +126,20 @@ def retention_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def run_install_retention(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
-                          files_per_batch: int | None = None) -> DataFrame:
-    """Keeps install retention current; activity that arrives before its install counts once it arrives."""
-    stream = landing_stream(spark, landing, files_per_batch)
-    _run(stream.writeStream.foreachBatch(_batch_writer(state_path, _retention_partial)), checkpoint)
-    return retention_from_partials(_partials(spark, state_path, _RETENTION_PARTIAL))
+                          result_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keeps install retention current in ``result_path``, which every batch replaces.
+
+    Activity that arrives before its install counts once the install arrives.
+    """
+    store = _batch_writer(state_path, _retention_partial)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store(batch, batch_id)
+        current = retention_from_partials(_partials(spark, state_path, _RETENTION_PARTIAL))
+        current.write.mode("overwrite").parquet(result_path)
+
+    _run(landing_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write), checkpoint)
+    return spark.read.schema(RETENTION_SCHEMA).parquet(result_path)
 
 
 # ---------------------------------------------------------------- day probe counts
@@ -188,43 +193,48 @@ def run_daily_active_devices(spark: SparkSession, landing: str, state_path: str,
 
 # ---------------------------------------------------------------- deduplication
 
-_DEDUP_STATE = T.StructType([T.StructField("last_kept", T.LongType())])
-
-
-def _keep_copies(key, batches, state):
-    """Keeps a copy unless a kept copy of the same event was received in the 72 hours before it."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    last = state.get[0] if state.exists else None
-    frame = pd.concat(list(batches), ignore_index=True)
-    received = pd.to_datetime(frame["received_at"], utc=True).astype("datetime64[ns, UTC]")
-    micros = received.astype("int64") // 1000
-    order = micros.sort_values(kind="stable").index
-    keep = []
-    for i in order:
-        at = int(micros[i])
-        if last is None or at - last > DEDUP_SECONDS * 1_000_000:
-            keep.append(i)
-            last = at
-    state.update((last,))
-    # Forget the event once the watermark passes the end of its memory window.
-    state.setTimeoutTimestamp(last // 1000 + DEDUP_SECONDS * 1000 + 1)
-    if keep:
-        yield frame.loc[keep, EVENT_COLUMNS]
-
-
-def run_dedup_events(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                     files_per_batch: int | None = None) -> DataFrame:
-    """Drops repeated copies on arrival, remembering each event for 72 hours of receipt time."""
-    ship_package(spark)
-    stream = landing_stream(spark, landing, files_per_batch).withWatermark("received_at", "72 hours")
-    kept = stream.groupBy(*TRACKING_FIELDS).applyInPandasWithState(
-        _keep_copies,
-        outputStructType=EVENT_SCHEMA,
-        stateStructType=_DEDUP_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    _run(kept.writeStream.format("parquet").option("path", table_path), checkpoint)
-    return spark.read.schema(EVENT_SCHEMA).parquet(table_path)
+_KEPT = "array<struct<received_at:timestamp,folder:string,d:string>>"
+
+
+def _kept_copies(copies: Column) -> Column:
+    """Of an event's copies by time of receipt, those more than 72 hours after the last kept one; ``old`` ones were kept before."""
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(_KEPT).alias("kept"))
+
+    def take(so_far: Column, copy: Column) -> Column:
+        row = F.struct(copy["received_at"].alias("received_at"), copy["folder"].alias("folder"), copy["d"].alias("d"))
+        fresh = so_far["last"].isNull() | (copy["at"] - so_far["last"] > DEDUP_SECONDS * 1_000_000)
+        kept = F.when(copy["old"], so_far["kept"]).otherwise(F.concat(so_far["kept"], F.array(row)))
+        return F.when(copy["old"] | fresh, F.struct(copy["at"].alias("last"), kept.alias("kept"))).otherwise(so_far)
+
+    return F.aggregate(copies, start, take, lambda end: end["kept"])
+
+
+def run_dedup_events(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> DataFrame:
+    """Drops repeated copies on arrival, remembering each event for 72 hours of receipt time.
+
+    All files that wait when the job runs form one batch; batches arrive in order of receipt, rows within them in any.
+    The kept rows of the last 72 hours are the job's memory, so a batch that is replayed finds the same rows and
+    replaces its own.
+    """
+    at = F.unix_micros("received_at").alias("at")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Repeats with one time of receipt shrink to one row before the shuffle.
+        copies = batch.groupBy(*TRACKING_FIELDS, "received_at").agg(F.min(F.struct("folder", "d")).alias("w"))
+        copies = copies.select(*TRACKING_FIELDS, at, F.lit(False).alias("old"), "received_at", "w.folder", "w.d")
+        if batch_id:
+            earliest = batch.agg(F.min("received_at")).first()[0]
+            kept = spark.read.schema(_DEDUP_TABLE).parquet(table_path).where(
+                (F.col("batch") < batch_id) & (F.col("received_at") >= F.lit(earliest) - F.expr("interval 72 hours"))
+            )
+            copies = copies.unionByName(kept.select(*TRACKING_FIELDS, at, F.lit(True).alias("old"), "received_at", "folder", "d"))
+        by_time = F.array_sort(F.collect_list(F.struct("at", "old", "received_at", "folder", "d")))
+        events = copies.groupBy(*TRACKING_FIELDS).agg(by_time.alias("copies"))
+        rows = events.select(*TRACKING_FIELDS, F.explode(_kept_copies(F.col("copies"))).alias("k")).select(*TRACKING_FIELDS, "k.*")
+        rows.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
+
+    _run(landing_stream(spark, landing).writeStream.foreachBatch(write), checkpoint)
+    return spark.read.schema(_DEDUP_TABLE).parquet(table_path).select(*EVENT_COLUMNS)
+
+
+_DEDUP_TABLE = T.StructType([*EVENT_SCHEMA.fields, T.StructField("batch", T.LongType())])

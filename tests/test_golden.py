@@ -102,17 +102,15 @@ def test_device_precedence(spark, ios, android, udid, expected):
 
 
 def test_strict_time_parsing_raises(spark):
-    from pyspark.errors import PySparkException
-
-    df = attribution_rows(frame(spark, [record(ts="abc")]), strict=True)
-    with pytest.raises((PySparkException, Exception)):
-        df.collect()
+    for bad in ("abc", None):
+        with pytest.raises(Exception, match="unparsable event time"):
+            attribution_rows(frame(spark, [record(ts=bad)]), strict=True).collect()
 
 
 def test_time_parsing(spark):
-    values = ["1400544000", " 1400544000 ", "+5", "-1", "0", "1.4e9", "NaN", "", None, "9223372036854775808", "１７"]
+    values = ["1400544000", " 1400544000 ", "+5", "-1", "0", "1.4e9", "NaN", "", None, "9223372036854775808", "１７", "123\n", "123\r", "123\u2028"]
     rows = attribution_rows(frame(spark, [record(ts=v) for v in values])).collect()
-    assert [r["t"] for r in rows] == [1400544000, 1400544000, 5, -1, 0, None, None, None, None, None, None]
+    assert [r["t"] for r in rows] == [1400544000, 1400544000, 5, -1, 0, *[None] * 9]
 
 
 def test_first_seen_offset_and_ordered_limit(spark):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
-from cohortis.plans import audits, retention
+from cohortis.plans import audits
 from cohortis.sources.log import tracking_events
 
 
@@ -34,7 +34,7 @@ def plan_text(df) -> str:
 
 
 def test_retention_plan_is_jvm_only_and_pruned(spark, sf001):
-    plan = plan_text(retention.install_retention(spark, sf001))
+    plan = plan_text(ret.install_retention(attribution_rows(tracking_events(spark, sf001))))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "PushedFilters: [EqualNullSafe(event_annotation,install)]" in plan
     assert "event_name" not in plan.split("ReadSchema:")[1].split("\n")[0]

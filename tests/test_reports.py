@@ -10,6 +10,8 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from cohortis.operators import probes as P
+from cohortis.operators.events import attribution_rows
+from cohortis.operators.propensity import first_day_features
 from cohortis.plans import audits, reports, retention
 from cohortis.sources.log import tracking_events
 
@@ -84,6 +86,12 @@ def test_propensity_scores_rank_retained_installs(spark, sf001):
     assert auc >= 0.6
 
 
+def test_repeated_rows_do_not_change_the_features(spark, sf001):
+    ev = tracking_events(spark, sf001)
+    once, twice = (first_day_features(e, attribution_rows(e)) for e in (ev, ev.unionByName(ev)))
+    assert sorted(once.collect()) == sorted(twice.collect())
+
+
 def test_organic_counts_agree_with_single_count(spark, sf001):
     ev = tracking_events(spark, sf001)
     counts = reports_rows = audits.organic_event_counts(spark, sf001).where(F.col("app_id").isNotNull())

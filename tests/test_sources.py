@@ -56,7 +56,7 @@ def test_tsv_round_trip_keeps_values(spark):
 @pytest.mark.parametrize("bad", ["a\tb", "a\nb", "a\rb"])
 def test_tsv_sink_rejects_tabs_and_line_breaks(spark, bad):
     df = spark.createDataFrame([(bad, "d", "n", "s", 1, 0, 0)], RETENTION_SCHEMA)
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="tab or line break"):
         files.tsv_sink(df, os.path.join(scratch(), "bad"))
 
 
@@ -119,6 +119,34 @@ def test_ingest_rerun_replaces_only_its_days(spark):
         "2025-03-02": 2,
     }
     assert got.columns[-1] == "event_time"
+    assert spark.read.parquet(f"{run}/q").count() == 0
+    ingest(bad, f"{run}/t", f"{run}/q")
+    assert [r["d"] for r in read_ingested(spark, f"{run}/t").select("d").distinct().collect()] == ["2025-03-02"]
+    assert spark.read.parquet(f"{run}/q").count() == 1
+
+
+def test_short_lines_read_as_null_and_escaped_lines_keep_all_values(spark):
+    path = f"{scratch()}/lines"
+    spark.createDataFrame([("a\tb",)], "value string").write.text(path)
+    assert tuple(files.tsv_scan(spark, path, RETENTION_SCHEMA).first()) == ("a", "b", None, None, None, None, None)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in "ab"])
+    rows = [("tab\there", "line\nbreak\r"), ("\\t", "\\\\\t\\"), ("", "\\n\n")]
+    spark.createDataFrame(rows, schema).select(files.escaped_line(["a", "b"]).alias("value")).write.text(f"{path}-2")
+    assert sorted(map(tuple, files.escaped_scan(spark, f"{path}-2", schema).collect())) == sorted(rows)
+
+
+def test_event_lines_are_numbered_in_key_order(spark, sf001):
+    from cohortis.plans.retention import event_retention, event_retention_file
+
+    path = f"{scratch()}/ordered"
+    lines = [r["line"] for r in event_retention_file(spark, sf001, path).orderBy("line_no").collect()]
+    keys = [line.rpartition("\t")[0].encode() for line in lines]
+    assert keys == sorted(keys) and len(keys) == event_retention(spark, sf001).count()
+    written = [
+        line for name in sorted(os.listdir(path)) if name.startswith("part-")
+        for line in open(os.path.join(path, name), newline="\n", encoding="utf-8").read().split("\n")[:-1]
+    ]
+    assert written == lines
 
 
 def test_export_rerun_appends_again_and_quarantines(spark, sf001):
@@ -144,7 +172,7 @@ def test_avro_day_folders_and_catalog_partition(spark):
         events(spark, 2, day).drop("d").write.format(log.AVRO).save(f"{root}/d={day}/collector")
     got = log.day_folder_scan(spark, root, "2025-03-0[12]", fmt=log.AVRO)
     assert got.count() == 4 and got.columns == EVENT_COLUMNS
-    got.write.partitionBy("d").saveAsTable("avro_days_test")
+    got.write.partitionBy("d").option("path", f"{root}-table").saveAsTable("avro_days_test")
     one = log.partitioned_table_scan(spark, "avro_days_test", "2025-03-02")
     assert one.count() == 2
     assert "PartitionFilters: [isnotnull(d" in one._jdf.queryExecution().executedPlan().toString()
