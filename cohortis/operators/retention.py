@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortis.functions import SECONDS_PER_DAY, floor_div, null_text
 from cohortis.functions.columns import device_id, epoch_seconds
+from cohortis.operators.events import attribution_rows
 
 DEVICE_KEYS = ["app_id", "device_id"]
 ATTRIBUTION_KEYS = ["app_id", "device_id", "network_id", "site_id"]
@@ -140,6 +141,72 @@ def install_retention(rows: DataFrame, with_id_source: bool = False) -> DataFram
     )
 
 
+def attribution_buckets(rows: DataFrame, *more: str) -> DataFrame:
+    """Day buckets of installs and activity per attribution key: all that retention needs to know of ``rows``.
+
+    ``more`` names further key columns.  Buckets of several inputs can be merged with :func:`merge_buckets`.
+    """
+    counted = rows.where(F.col("t").isNotNull() & (~F.col("is_install") | (F.col("t") != 0)))
+    return time_day_buckets(counted, [*more, *ATTRIBUTION_KEYS, "is_install"])
+
+
+def merge_buckets(buckets: DataFrame) -> DataFrame:
+    """One row per key and day from buckets that may hold several."""
+    keys = [c for c in buckets.columns if c not in ("lo", "hi")]
+    return buckets.groupBy(*keys).agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+
+
+def retention_from_buckets(merged: DataFrame, *more: str) -> DataFrame:
+    """Install retention from merged :func:`attribution_buckets`, one result for each value of the columns ``more``."""
+    keys = [*more, *ATTRIBUTION_KEYS]
+    anchors = (
+        merged.where("is_install")
+        .groupBy(*more, *DEVICE_KEYS)
+        .agg(F.max(F.struct(F.col("hi").alias("t"), "network_id", "site_id")).alias("a"))
+        .select(*more, *DEVICE_KEYS, F.col("a.t").alias("install_time"), "a.network_id", "a.site_id")
+    )
+    activity = merged.where("not is_install").drop("is_install")
+    flags = anchors.join(activity, keys, "left").groupBy(*keys).agg(*_flag_aggregates(F.col("install_time")))
+    return retained_only(flags).select(*keys, *[F.col(f).cast("int").alias(f) for f in FLAGS])
+
+
+def retention_by_window(ev: DataFrame, days: int) -> DataFrame:
+    """Install retention over each day folder and the ``days`` - 1 calendar days after it, keyed by that day ``d``.
+
+    Rows whose ``d`` is no date are left out.  The log is reduced to day buckets once; only these are copied to the
+    windows they belong to.
+    """
+    date = F.when(F.col("d").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("d").try_cast("date"))
+    dated = ev.where(date.isNotNull())
+    buckets = attribution_buckets(attribution_rows(dated, keep=["d"]), "d")
+    first_days = F.sequence(F.date_sub(date, days - 1), date).cast("array<string>")
+    copied = buckets.withColumn("d", F.explode(first_days)).join(dated.select("d").distinct(), "d", "left_semi")
+    return retention_from_buckets(merge_buckets(copied), "d")
+
+
+def retention_changes(ev: DataFrame, since_micros: int) -> DataFrame:
+    """What turns install retention over the rows received before a time into that over all rows.
+
+    ``change`` is ``insert``, ``update`` or ``delete``; the other columns are the new result's, for ``delete`` the old
+    one's.  ``since_micros`` counts microseconds since 1970 in UTC.
+    """
+    old = F.coalesce(F.unix_micros("received_at") < since_micros, F.lit(False))
+    buckets = attribution_buckets(attribution_rows(ev.withColumn("old", old), keep=["old"]), "old")
+    # Old rows belong to both results, new ones to the new result alone.
+    both = buckets.unionByName(buckets.where("old").withColumn("old", F.lit(False)))
+    values = F.struct("network_id", "site_id", *FLAGS)
+    compared = (
+        retention_from_buckets(merge_buckets(both), "old")
+        .groupBy(*DEVICE_KEYS)
+        .agg(F.max(F.when(F.col("old"), values)).alias("before"), F.max(F.when(~F.col("old"), values)).alias("now"))
+        .where(~F.col("before").eqNullSafe(F.col("now")))
+    )
+    change = F.when(F.col("before").isNull(), "insert").when(F.col("now").isNull(), "delete").otherwise("update")
+    return compared.select(change.alias("change"), *DEVICE_KEYS, F.coalesce("now", "before").alias("r")).select(
+        "change", *DEVICE_KEYS, "r.*"
+    )
+
+
 def match_install_activity(rows: DataFrame) -> DataFrame:
     """Every activity row paired with its device's anchor install.
 
@@ -193,7 +260,11 @@ def event_retention(ev: DataFrame) -> DataFrame:
     earliest valid time, taken over the (small) day buckets with a window, so
     the raw rows are shuffled only after map-side reduction.
     """
-    buckets = time_day_buckets(event_rows(ev), EVENT_KEYS)
+    return event_retention_from_buckets(time_day_buckets(event_rows(ev), EVENT_KEYS))
+
+
+def event_retention_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Repeat-event retention from day buckets, one per event key and day."""
     anchored = buckets.withColumn("anchor", F.min("lo").over(Window.partitionBy(*EVENT_KEYS)))
     flags = anchored.groupBy(*EVENT_KEYS).agg(*_flag_aggregates(F.col("anchor")))
     return retention_mask(flags).select(*EVENT_KEYS, "retention_mask")

@@ -21,7 +21,7 @@ from cohortis.operators.quality import export_line_reason, parse_export_lines
 from cohortis.schema import EVENT_SCHEMA, RETENTION_COLUMNS, RETENTION_SCHEMA
 from cohortis.session import new_run_dir
 from cohortis.sources import files, warehouse
-from cohortis.sources.log import read_table, tracking_events
+from cohortis.sources.log import AVRO, day_folder_scan, read_table, tracking_events
 
 # Day folders one publishing run reads: its day and the seven after it.
 PUBLISH_WINDOW_DAYS = 8
@@ -92,6 +92,17 @@ def log_ingest(spark: SparkSession, root: str, table_path: str | None = None, qu
     return read_ingested(spark, table_path)
 
 
+def ingest_day_folders(
+    spark: SparkSession, log_root: str, table_path: str, quarantine_path: str, pattern: str = "*", fmt: str = AVRO
+) -> DataFrame:
+    """Ingests the day folders that match ``pattern``, of either record version, and returns the table.
+
+    ``pattern`` is one day, a glob such as ``2025-03-2[0-7]``, or ``*`` for all.
+    """
+    ingest(day_folder_scan(spark, log_root, pattern, fmt), table_path, quarantine_path)
+    return read_ingested(spark, table_path)
+
+
 # ---------------------------------------------------------------- publishing run
 
 
@@ -145,6 +156,24 @@ def publish_day_retention(
     return publish_retention(spark, ev, day, first, last, out_root, staging_table)
 
 
+def retention_backfill(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Publishes install retention for every day folder of the log in one run, each over its own eight days.
+
+    Every day's result folder below ``out_root`` is replaced, also by an empty one; folders of other days stay.
+    """
+    ev = tracking_events(spark, root)
+    run = new_run_dir(spark, "backfill")
+    out_root = out_root or f"{run}/retention"
+    ret.retention_by_window(ev, PUBLISH_WINDOW_DAYS).write.parquet(f"{run}/result")
+    result = spark.read.parquet(f"{run}/result")
+    named = ev.where(F.col("d").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("d").try_cast("date").isNotNull())
+    days = [row["d"] for row in named.select("d").distinct().collect()]  # one per calendar day
+    if not days:
+        return result
+    files.replace_day_partitions(result, out_root, days)
+    return files.tsv_scan(spark, out_root, RETENTION_SCHEMA, by_day=True).where(F.col("d").isin(days))
+
+
 # ---------------------------------------------------------------- export of waiting lines
 
 
@@ -172,6 +201,23 @@ def retention_export(
     return parse_export_lines(lines)
 
 
+def export_load_preview(spark: SparkSession, root: str) -> DataFrame:
+    """What loading the waiting result lines would append: results the warehouse holds, contradicts or lacks.
+
+    One row per distinct good line, with the number of lines that hold it.
+    """
+    facts = read_table(spark, root, "retention_facts")
+    waiting = parse_export_lines(read_table(spark, root, "export_lines")).groupBy(*RETENTION_COLUMNS).agg(F.count("*").alias("waiting"))
+    same = facts.select(*RETENTION_COLUMNS).distinct().withColumn("same", F.lit(True))
+    device = facts.select(*ret.DEVICE_KEYS).distinct().withColumn("device", F.lit(True))
+    status = F.when(F.col("same"), "loaded").when(F.col("device"), "conflict").otherwise("new")
+    return (
+        waiting.join(same, RETENTION_COLUMNS, "left")
+        .join(device, ret.DEVICE_KEYS, "left")
+        .select(*RETENTION_COLUMNS, "waiting", status.alias("status"))
+    )
+
+
 # ---------------------------------------------------------------- staging table upkeep
 
 

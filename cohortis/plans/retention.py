@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +47,23 @@ def match_install_activity(spark: SparkSession, root: str) -> DataFrame:
     return ret.match_install_activity(attribution_rows(tracking_events(spark, root)))
 
 
+#: How far back the change feed looks if no time is given.
+CHANGE_HOURS = 168
+
+
+def retention_change_feed(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
+    """What the warehouse must insert, update and delete to follow install retention since an earlier publishing.
+
+    ``since`` is its time, with a time zone; left out, 168 hours before the latest row was received.
+    """
+    ev = tracking_events(spark, root)
+    if since is None:
+        micros = (ev.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0) - CHANGE_HOURS * 3600 * 1_000_000
+    else:
+        micros = (since - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return ret.retention_changes(ev, micros)
+
+
 _MASK_SCHEMA = T.StructType([*[T.StructField(k, T.StringType()) for k in ret.EVENT_KEYS], T.StructField("retention_mask", T.IntegerType())])
 
 

@@ -22,14 +22,17 @@ def tsv_sink(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.select(tsv_line(df.columns).alias("value")).write.mode(mode).text(path)
 
 
-def tsv_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def tsv_scan(spark: SparkSession, path: str, schema: T.StructType, by_day: bool = False) -> DataFrame:
     """Reads tab-separated lines back, binding fields by position and casting to ``schema``.
 
-    Empty fields stay empty strings; missing trailing fields read as null.
+    Empty fields stay empty strings; missing trailing fields read as null.  With ``by_day``, ``path`` holds day
+    folders, whose day comes first as ``d``.
     """
     fields = F.split(F.col("value"), "\t", -1)
-    return spark.read.text(path).select(
-        [F.try_element_at(fields, F.lit(i + 1)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
+    lines = spark.read.schema("value string, d string" if by_day else "value string").text(path)
+    return lines.select(
+        ["d"] * by_day
+        + [F.try_element_at(fields, F.lit(i + 1)).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)]
     )
 
 
@@ -47,6 +50,19 @@ def replace_day_partition(df: DataFrame, root: str, day: str) -> str:
     return path
 
 
+def replace_day_partitions(df: DataFrame, root: str, days: list[str]) -> None:
+    """Replaces the result folders of ``days`` with the rows of ``df`` by ``d``, also where a day has none; other days stay.
+
+    ``df`` is evaluated twice and should be a stored table.
+    """
+    fields = [c for c in df.columns if c != "d"]
+    lines = df.select(tsv_line(fields).alias("value"), "d").hint("rebalance", F.col("d"))
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("d").text(root)
+    held = {row["d"] for row in df.select("d").distinct().collect()}
+    for day in sorted(set(days) - held):
+        replace_day_partition(df.select(*fields).limit(0), root, day)
+
+
 def escaped_line(names: list[str]) -> Column:
     """One tab-separated line that any value survives: backslash, tab and line breaks are written as ``\\\\``, ``\\t``, ``\\n``, ``\\r``."""
     fields = []

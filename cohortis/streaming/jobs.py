@@ -10,7 +10,8 @@ restarted at any point without losing or repeating rows:
   Every micro-batch overwrites its own ``batch=<id>`` folder, so a batch
   replayed after a failure replaces its earlier attempt instead of adding to
   it.  Reading the report merges the partials: min/max and distinct sets are
-  idempotent, counts are summed once per batch folder.
+  idempotent, counts are summed once per batch folder.  Now and then a batch
+  stores all state so far, and older folders are no longer read.
 * Deduplication needs each event's last kept copy; the rows it has kept so
   far are that memory.
 
@@ -21,6 +22,8 @@ continuously.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,7 @@ from cohortis.operators import probes as P
 from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
 from cohortis.plans.publish import ingest_reason
-from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, RETENTION_SCHEMA, TRACKING_FIELDS
+from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, TRACKING_FIELDS
 
 # Copies of one event received within this many seconds of a kept copy are dropped.
 DEDUP_SECONDS = 72 * 3600
@@ -54,17 +57,40 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _batch_writer(state_path: str, partial):
-    """foreachBatch body writing one batch's partial aggregate to its own folder."""
+#: Every so many batches, one stores all state so far, so that a report reads at most this many folders.
+MERGE_EVERY = 50
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
 
-    return write
+def _keep_report(
+    stream: DataFrame,
+    state_path: str,
+    checkpoint: str,
+    result_path: str,
+    partial: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    report: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Keeps ``report`` of all rows so far in ``result_path``, which every batch replaces.
 
+    ``partial`` reduces a batch to state, ``merge`` unites state of several batches in the same columns, and
+    ``report`` makes the result of merged state.
+    """
+    spark = stream.sparkSession
 
-def _partials(spark: SparkSession, state_path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(state_path)
+    def state(last: int) -> DataFrame:
+        """All state up to a batch, from the last merging batch on."""
+        first = max(0, (last + 1) // MERGE_EVERY * MERGE_EVERY - 1)
+        return spark.read.parquet(*[f"{state_path}/batch={i}" for i in range(first, last + 1)])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = partial(batch)
+        if batch_id and (batch_id + 1) % MERGE_EVERY == 0:
+            rows = merge(rows.unionByName(state(batch_id - 1)))
+        rows.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
+        report(merge(state(batch_id))).write.mode("overwrite").parquet(result_path)
+
+    _run(stream.writeStream.foreachBatch(write), checkpoint)
+    return spark.read.parquet(result_path)
 
 
 # ---------------------------------------------------------------- ingest
@@ -82,91 +108,40 @@ def run_log_ingest(spark: SparkSession, landing: str, table_path: str, quarantin
 
 # ---------------------------------------------------------------- install retention
 
-_RETENTION_PARTIAL = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ret.ATTRIBUTION_KEYS]
-    + [
-        T.StructField("is_install", T.BooleanType()),
-        T.StructField("bucket", T.LongType()),
-        T.StructField("lo", T.LongType()),
-        T.StructField("hi", T.LongType()),
-    ]
-)
-
-
-def _retention_partial(batch: DataFrame) -> DataFrame:
-    """Per attribution key, kind and day bucket: earliest and latest valid time of the batch."""
-    rows = attribution_rows(batch).where(
-        F.col("t").isNotNull() & (~F.col("is_install") | (F.col("t") != 0))
-    )
-    return rows.groupBy(*ret.ATTRIBUTION_KEYS, "is_install", floor_div(F.col("t"), SECONDS_PER_DAY).alias("bucket")).agg(
-        F.min("t").alias("lo"), F.max("t").alias("hi")
-    )
-
-
-def retention_from_partials(partials: DataFrame) -> DataFrame:
-    """Install retention from the merged partial aggregates.
-
-    The anchor is the greatest (t, network, site) over install partials
-    (their ``hi``); the flags use the activity buckets exactly as the batch job.
-    """
-    merged = partials.groupBy(*ret.ATTRIBUTION_KEYS, "is_install", "bucket").agg(
-        F.min("lo").alias("lo"), F.max("hi").alias("hi")
-    )
-    anchors = (
-        merged.where(F.col("is_install"))
-        .groupBy(*ret.DEVICE_KEYS)
-        .agg(F.max(F.struct(F.col("hi").alias("t"), "network_id", "site_id")).alias("a"))
-        .select(*ret.DEVICE_KEYS, F.col("a.t").alias("install_time"), "a.network_id", "a.site_id")
-    )
-    activity = merged.where(~F.col("is_install")).drop("is_install")
-    flags = anchors.join(activity, ret.ATTRIBUTION_KEYS, "left").groupBy(*ret.ATTRIBUTION_KEYS).agg(
-        *ret._flag_aggregates(F.col("install_time"))
-    )
-    return ret.retained_only(flags).select(*ret.ATTRIBUTION_KEYS, *[F.col(f).cast("int") for f in ret.FLAGS])
-
-
 def run_install_retention(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
                           result_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keeps install retention current in ``result_path``, which every batch replaces.
+    """Keeps install retention current in ``result_path``.
 
     Activity that arrives before its install counts once the install arrives.
     """
-    store = _batch_writer(state_path, _retention_partial)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        current = retention_from_partials(_partials(spark, state_path, _RETENTION_PARTIAL))
-        current.write.mode("overwrite").parquet(result_path)
+    stream = landing_stream(spark, landing, files_per_batch)
+    partial = lambda batch: ret.attribution_buckets(attribution_rows(batch))
+    return _keep_report(stream, state_path, checkpoint, result_path, partial, ret.merge_buckets, ret.retention_from_buckets)
 
-    _run(landing_stream(spark, landing, files_per_batch).writeStream.foreachBatch(write), checkpoint)
-    return spark.read.schema(RETENTION_SCHEMA).parquet(result_path)
 
+def run_event_retention(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
+                        result_path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Keeps repeat-event retention current in ``result_path``.
 
-# ---------------------------------------------------------------- day probe counts
-
-_PROBE_COLUMNS = ["n_rows", *P.PROBES]
+    A late row can become its key's first event, which may set and clear flags.
+    """
+    stream = landing_stream(spark, landing, files_per_batch)
+    partial = lambda batch: ret.time_day_buckets(ret.event_rows(batch), ret.EVENT_KEYS)
+    return _keep_report(stream, state_path, checkpoint, result_path, partial, ret.merge_buckets, ret.event_retention_from_buckets)
 
-_PROBE_PARTIAL = T.StructType(
-    [T.StructField("d", T.StringType())] + [T.StructField(c, T.LongType()) for c in _PROBE_COLUMNS]
-)
 
+# ---------------------------------------------------------------- day probe counts
 
 def run_day_probe_counts(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
+                         result_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Keeps the per-day probe counts current; a row counts in its day folder however late it arrives."""
     stream = landing_stream(spark, landing, files_per_batch)
-    _run(stream.writeStream.foreachBatch(_batch_writer(state_path, P.day_probe_report)), checkpoint)
-    partials = _partials(spark, state_path, _PROBE_PARTIAL)
-    return partials.groupBy("d").agg(*[F.sum(c).cast("long").alias(c) for c in _PROBE_COLUMNS])
+    add = lambda counts: counts.groupBy("d").agg(*[F.sum(c).alias(c) for c in ["n_rows", *P.PROBES]])
+    return _keep_report(stream, state_path, checkpoint, result_path, P.day_probe_report, add, lambda counts: counts)
 
 
 # ---------------------------------------------------------------- daily active devices
 
-_ACTIVE_PARTIAL = T.StructType(
-    [T.StructField("app_id", T.StringType()), T.StructField("day", T.StringType()), T.StructField("device_id", T.StringType())]
-)
-
-
 def _active_partial(batch: DataFrame) -> DataFrame:
     """Distinct (app, UTC event day, device) of the batch rows received in time to count."""
     t = epoch_seconds("timestamp")
@@ -183,12 +158,11 @@ def _active_partial(batch: DataFrame) -> DataFrame:
 
 
 def run_daily_active_devices(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
-                             files_per_batch: int | None = None) -> DataFrame:
+                             result_path: str, files_per_batch: int | None = None) -> DataFrame:
     """Distinct devices per app and UTC event day, counting rows received by two days after the day ends."""
     stream = landing_stream(spark, landing, files_per_batch)
-    _run(stream.writeStream.foreachBatch(_batch_writer(state_path, _active_partial)), checkpoint)
-    partials = _partials(spark, state_path, _ACTIVE_PARTIAL)
-    return partials.groupBy("app_id", "day").agg(F.count_distinct("device_id").alias("active_devices"))
+    count = lambda devices: devices.groupBy("app_id", "day").agg(F.count("*").alias("active_devices"))
+    return _keep_report(stream, state_path, checkpoint, result_path, _active_partial, DataFrame.distinct, count)
 
 
 # ---------------------------------------------------------------- deduplication

@@ -176,3 +176,15 @@ def test_avro_day_folders_and_catalog_partition(spark):
     one = log.partitioned_table_scan(spark, "avro_days_test", "2025-03-02")
     assert one.count() == 2
     assert "PartitionFilters: [isnotnull(d" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_backfill_replaces_its_days_only(spark):
+    """A day that has lost its rows gets an empty folder; a day outside the run keeps its lines."""
+    root = tempfile.mkdtemp(prefix="cohortis-days-")
+    schema = T.StructType([T.StructField("d", T.StringType()), *RETENTION_SCHEMA.fields])
+    row = lambda day, device: (day, "app", device, "n", None, 1, 0, 0)
+    days = ["2025-03-01", "2025-03-02"]
+    files.replace_day_partitions(spark.createDataFrame([row(d, "old") for d in [*days, "2025-03-09"]], schema), root, [*days, "2025-03-09"])
+    files.replace_day_partitions(spark.createDataFrame([row(days[0], "new")], schema), root, days)
+    found = files.tsv_scan(spark, root, RETENTION_SCHEMA, by_day=True).collect()
+    assert sorted((r["d"], r["device_id"], r["site_id"]) for r in found) == [("2025-03-01", "new", "NULL"), ("2025-03-09", "old", "NULL")]
