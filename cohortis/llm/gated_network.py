@@ -28,25 +28,27 @@ class GatedNetwork:
         self.parts = [p.reshape(s) for p, s in zip(np.split(self.weights, cuts[:-1]), shapes)]
 
     def forward(self, given: np.ndarray, state: np.ndarray):
-        """States after each step of ``given``, classes by step and sequence, and what :meth:`backward` needs."""
-        inputs, recurrent = self.parts[:2]
+        """States after each step of ``given``, classes by step and sequence, and what :meth:`backward` needs.
+
+        A state has a row per unit and a column per sequence, so that parts of it are contiguous.
+        """
+        inputs, recurrent = self.parts[0], np.ascontiguousarray(self.parts[1].T)
         n, states, kept = self.size, np.empty((len(given) + 1, *state.shape), np.float32), []
         states[0] = state
         for t, classes in enumerate(given):
-            x, s = inputs[classes], states[t] @ recurrent
-            gates = _sigmoid(x[:, : 2 * n] + s[:, : 2 * n])
-            update, reset = gates[:, :n], gates[:, n:]
-            candidate = 2 * _sigmoid(2 * (x[:, 2 * n :] + reset * s[:, 2 * n :])) - 1
+            x, s = np.ascontiguousarray(inputs[classes].T), recurrent @ states[t]
+            gates = _sigmoid(x[: 2 * n] + s[: 2 * n])
+            update, reset = gates[:n], gates[n:]
+            candidate = 2 * _sigmoid(2 * (x[2 * n :] + reset * s[2 * n :])) - 1
             states[t + 1] = candidate + update * (states[t] - candidate)
-            kept.append((update, reset, candidate, s[:, 2 * n :]))
+            kept.append((update, reset, candidate, s[2 * n :]))
         return states, kept
 
-    def log_probabilities(self, state: np.ndarray) -> np.ndarray:
-        """Natural log-probabilities of the next class after each state."""
-        scores = state @ self.parts[2]
-        scores += self.parts[3]
-        scores -= scores.max(1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(1, keepdims=True))
+    def class_scores(self, state: np.ndarray) -> np.ndarray:
+        """A row per class: logs of the next class's probability after each state, up to a constant for each state."""
+        scores = self.parts[2].T @ state
+        scores += self.parts[3].T
+        scores -= scores.max(0)
         return scores
 
     def backward(self, given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, states: np.ndarray, kept: list) -> np.ndarray:
@@ -57,28 +59,27 @@ class GatedNetwork:
         share = counts / max(1, counts.sum())
         above, every = np.empty_like(states[1:]), np.arange(given.shape[1])
         for t, classes in enumerate(wanted):  # a step at a time, so that its scores stay in the processor's cache
-            error = np.exp(self.log_probabilities(states[t + 1]))
-            error[every, classes] -= 1
-            error *= share[t, :, None]
-            d_output += states[t + 1].T @ error
-            d_offset += error.sum(0)
-            above[t] = error @ output.T
-        d_gates = np.empty((*given.shape, 3 * n), np.float32)
-        d_state = np.zeros_like(states[0])
+            error = self.class_scores(states[t + 1])
+            np.exp(error, out=error)
+            error *= share[t] / error.sum(0)
+            error[classes, every] -= share[t]
+            d_output += states[t + 1] @ error.T
+            d_offset += error.sum(1)
+            above[t] = output @ error
+        d_gates, d_state = np.empty((3 * n, given.shape[1]), np.float32), np.zeros_like(states[0])
         for t in range(len(given) - 1, -1, -1):
             update, reset, candidate, s = kept[t]
             d = d_state + above[t]
-            d_candidate = d * (1 - update) * (1 - candidate**2)
-            d_gates[t, :, :n] = d * (states[t] - candidate) * update * (1 - update)
-            d_gates[t, :, n : 2 * n] = d_candidate * s * reset * (1 - reset)
-            d_gates[t, :, 2 * n :] = d_candidate
-            through = d_gates[t].copy()
-            through[:, 2 * n :] *= reset
-            d_recurrent += states[t].T @ through
-            d_state = d * update + through @ recurrent.T
-        order = np.argsort(given, axis=None, kind="stable")
-        seen, first = np.unique(given.ravel()[order], return_index=True)
-        d_inputs[seen] = np.add.reduceat(d_gates.reshape(-1, 3 * n)[order], first)
+            d_candidate = d * (1 - update) * (1 - candidate * candidate)
+            d_gates[:n] = d * (states[t] - candidate) * update * (1 - update)
+            d_gates[n : 2 * n] = d_candidate * s * reset * (1 - reset)
+            d_gates[2 * n :] = d_candidate
+            chosen = np.zeros((self.classes, given.shape[1]), np.float32)
+            chosen[given[t], every] = 1
+            d_inputs += chosen @ d_gates.T
+            d_gates[2 * n :] *= reset  # as the state's part of the candidate sees it
+            d_recurrent += states[t] @ d_gates.T
+            d_state = d * update + recurrent @ d_gates
         return np.concatenate([p.ravel() for p in (d_inputs, d_recurrent, d_output, d_offset)])
 
 
@@ -110,9 +111,9 @@ class Trainer:
 
     def learn(self, sequences: list[np.ndarray], start: int, steps: int = 32) -> None:
         """One pass over ``sequences``, longest first; the state goes on from window to window, the gradient does not."""
-        state = np.zeros((len(sequences), self.network.size), np.float32)
+        state = np.zeros((self.network.size, len(sequences)), np.float32)
         for given, wanted, counts in windows(sequences, start, steps):
-            states, kept = self.network.forward(given, state[: given.shape[1]])
+            states, kept = self.network.forward(given, state[:, : given.shape[1]])
             gradient = self.network.backward(given, wanted, counts, states, kept)
             state = states[-1]
             self.steps += 1
@@ -124,10 +125,12 @@ class Trainer:
 
 def log_likelihoods(network: GatedNetwork, sequences: list[np.ndarray], start: int, steps: int = 32) -> np.ndarray:
     """Natural log-probability of each whole sequence; ``sequences`` are longest first."""
-    total, state = np.zeros(len(sequences)), np.zeros((len(sequences), network.size), np.float32)
+    total, state = np.zeros(len(sequences)), np.zeros((network.size, len(sequences)), np.float32)
     for given, wanted, counts in windows(sequences, start, steps):
-        states, _ = network.forward(given, state[: given.shape[1]])
+        states, _ = network.forward(given, state[:, : given.shape[1]])
         state = states[-1]
         for t, classes in enumerate(wanted):
-            total[: len(classes)] += network.log_probabilities(states[t + 1])[np.arange(len(classes)), classes] * counts[t]
+            scores = network.class_scores(states[t + 1])
+            own = scores[classes, np.arange(len(classes))]
+            total[: len(classes)] += (own - np.log(np.exp(scores, out=scores).sum(0))) * counts[t]
     return total
