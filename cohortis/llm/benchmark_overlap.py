@@ -7,8 +7,8 @@ near ones are verified: most of the passage's words must follow in the
 document in the same order, or half of them along with its answer, the
 passage's last words.
 
-The benchmark, its words and its latent vectors go to every worker; the
-documents are read twice and never shuffled.
+Blocks of the benchmark, with their words and latent vectors, go to every
+worker; the documents are read twice for each and never shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -202,15 +203,27 @@ def benchmark_overlaps(
     least_share: float = 0.8,
     least_with_answer: float = 0.6,
     rank: int = 256,
+    block_passages: int = 20_000,
 ) -> DataFrame:
     """A row for each document and benchmark passage it holds: ``doc_id``, ``item_id``, ``cosine``, ``share``, ``answer``.
 
-    ``benchmark`` has ``item_id`` and ``text`` and must fit a worker's memory; passages of fewer than eight words, null
-    ones included, are ignored.  ``share`` is the part of the passage's words that follow in the document in order:
+    ``benchmark`` has ``item_id`` and ``text``; passages of fewer than eight words, null ones included, are ignored.
+    Workers hold about ``block_passages`` of them at a time: a larger benchmark is searched for in blocks, each of which
+    reads the documents anew.  ``share`` is the part of the passage's words that follow in the document in order:
     ``least_share`` makes a match, or ``least_with_answer`` together with the passage's last words (``answer``).
     Null and empty documents match nothing; repeated rows match alike; other columns are ignored.
     """
     kept = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
+    blocks = max(1, -(-kept.count() // block_passages))
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    found = [_block_overlaps(docs, kept.where(block == i), least_cosine, least_share, least_with_answer, rank) for i in range(blocks)]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _block_overlaps(
+    docs: DataFrame, kept: DataFrame, least_cosine: float, least_share: float, least_with_answer: float, rank: int
+) -> DataFrame:
+    """:func:`benchmark_overlaps` for passages that fit a worker's memory."""
     items = sorted((r["item_id"], r["text"]) for r in kept.collect() if len(words(r["text"])) >= LEAST_WORDS)
     number = {w: i for i, w in enumerate(sorted({w for _, text in items for w in words(text)}), 1)}
     frequency = document_frequencies(docs, number)

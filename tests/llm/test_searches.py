@@ -57,6 +57,8 @@ def test_benchmark_passages_are_found_verbatim_and_paraphrased(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, item_id string")
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlaps(table, bench).collect()}
     assert found == wanted | {(62, 25)}
+    in_blocks = benchmark_overlaps(table, bench, block_passages=12).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in in_blocks) == sorted(found)
     assert benchmark_overlaps(table, bench.limit(0)).count() == benchmark_overlaps(table.limit(0), bench).count() == 0
 
 
