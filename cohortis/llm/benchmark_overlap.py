@@ -1,14 +1,13 @@
 """Benchmark passages in training documents, verbatim or paraphrased.
 
-Benchmark passages are put into a latent space by a randomised singular value
-decomposition of their TF-IDF vectors, with word weights from the whole
-corpus.  Every window of every document is compared with them by cosine, and
-near ones are verified: most of the passage's words must follow in the
-document in the same order, or half of them along with its answer, the
-passage's last words.
-
-Blocks of the benchmark, with their words and latent vectors, go to every
-worker; the documents are read twice for each and never shuffled.
+Passages and windows of documents are compared by the cosine of their TF-IDF
+vectors, with word weights from the whole corpus.  An index from words to
+passages finds the near ones exactly, however many passages there are.  They
+are verified: most of the passage's words must follow in the document in the
+same order, or half of them along with its answer, the passage's last words.
+
+Blocks of the benchmark, with their index, go to every worker; the documents
+are read twice for each and never shuffled.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from functools import reduce
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +30,8 @@ _WORD = re.compile(r"[^\W_]+")
 LEAST_WORDS = 8
 #: Words at a passage's end that count as its answer.
 ANSWER_WORDS = 5
+#: Words of text looked up at once; bounds a worker's memory where many passages share their words.
+PIECE_WORDS = 1 << 15
 
 
 def words(text: str) -> list[str]:
@@ -73,76 +73,38 @@ def document_frequencies(docs: DataFrame, number: dict[str, int]) -> np.ndarray:
     return frequency
 
 
-def latent_words(passages: DataFrame, number: dict[str, int], weight: np.ndarray, rank: int, seed: int = 1) -> np.ndarray:
-    """The ``rank`` leading right singular vectors of the passages' TF-IDF matrix, a row for each numbered word.
+class Passages:
+    """The benchmark's passages with what is needed to find them in texts.
 
-    Randomised: random directions are sent through the matrix twice, made orthogonal and then rotated.  Each product
-    is summed over the partitions of ``passages`` in blocks of words.
+    Each telling word lists its passages, in groups that bound how many are met at once.
     """
 
-    def through(basis: np.ndarray) -> np.ndarray:
-        def multiply(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(basis)
-            for frame in frames:
-                for text in frame["text"]:
-                    ids = word_numbers([text or ""], number)[0]
-                    np.add.at(total, ids, weight[ids, None] * (weight[ids] @ basis[ids]))
-            blocks = range(0, len(total), 1000)
-            yield pd.DataFrame({"block": list(blocks), "part": [total[b : b + 1000].tobytes() for b in blocks]})
-
-        def add(frame: pd.DataFrame) -> pd.DataFrame:
-            part = sum(np.frombuffer(p) for p in frame["part"])
-            return pd.DataFrame({"block": frame["block"][:1], "part": [part.tobytes()]})
-
-        parts = passages.select("text").mapInPandas(multiply, "block int, part binary").groupBy("block")
-        rows = sorted(parts.applyInPandas(add, "block int, part binary").collect())
-        return np.concatenate([np.frombuffer(r["part"]) for r in rows]).reshape(basis.shape) if rows else np.zeros_like(basis)
-
-    basis = np.random.default_rng(seed).standard_normal((len(weight), min(rank, len(weight))))
-    basis = np.linalg.qr(through(basis))[0]
-    basis = np.linalg.qr(through(basis))[0]
-    values, rotation = np.linalg.eigh(basis.T @ through(basis))
-    return (basis @ rotation[:, values > 1e-9 * max(values.max(initial=0), 1e-300)]).astype(np.float32)
-
-
-class Passages:
-    """The benchmark's passages with what is needed to find them in texts."""
-
-    def __init__(self, items: list[tuple[int, str]], number: dict[str, int], weight: np.ndarray, latent: np.ndarray):
-        """``weight[0]`` is the weight of words that no passage has."""
-        self.number, self.weight, self.ids = number, weight, np.array([i for i, _ in items], np.int64)
+    def __init__(self, items: list[tuple[int, str]], number: dict[str, int], weight: np.ndarray, group: int = 256):
+        self.number, self.ids = number, np.array([i for i, _ in items], np.int64)
         self.words = [word_numbers([text], number)[0] for _, text in items]
-        self.latent = latent * weight[:, None].astype(np.float32)
-        # Frequent words tell little; unknown ones and gaps, which have the numbers 0 and -1, tell nothing.
-        self.telling = np.append(weight > 0.35 * weight.max(), False)
-        self.telling[0] = False
-        self.latent[~self.telling[:-1]] = 0
-        points = np.stack([self.latent[w].sum(0) for w in self.words]) if items else np.zeros((0, latent.shape[1]))
-        self.points = points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-12)
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.widths = np.array([max(16, 1 << (len(w) - 1).bit_length()) for w in self.words], np.int64)
         self.places: list[dict[int, int]] = []
         for w in self.words:
             masks: dict[int, int] = defaultdict(int)
             for at, word in enumerate(w.tolist()):
                 masks[word] |= 1 << at
             self.places.append(dict(masks))
-        self.by_width: dict[int, list[int]] = defaultdict(list)
-        for i, w in enumerate(self.words):
-            self.by_width[max(16, 1 << (len(w) - 1).bit_length())].append(i)
-        self.least_weight = {
-            width: min((weight[self.words[i]] ** 2 * self.telling[self.words[i]]).sum() for i in items) / 3 for width, items in self.by_width.items()
-        }
-
-    def _windows(self, ids: np.ndarray, telling: np.ndarray, blocks: np.ndarray, step: int) -> np.ndarray:
-        """Latent vectors of the windows of four blocks that begin at ``blocks``; each block is summed once."""
-        used, which = np.unique(blocks[:, None] + np.arange(4), return_inverse=True)
-        low, high = np.searchsorted(telling, used * step), np.searchsorted(telling, (used + 1) * step)
-        number = high - low
-        at = np.repeat(low - np.concatenate([[0], np.cumsum(number)[:-1]]), number) + np.arange(number.sum())
-        sums = np.zeros((len(used), self.latent.shape[1]), np.float32)
-        full = np.flatnonzero(number)
-        if len(full):
-            sums[full] = np.add.reduceat(self.latent[ids[telling[at]]], np.concatenate([[0], np.cumsum(number[full])[:-1]]))
-        return sums[which.reshape(-1, 4)].sum(1)
+        self.groups = [self._listed(range(i, min(i + group, len(items))), weight) for i in range(0, len(items), group)]
+
+    def _listed(self, items: range, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each word's entries begin, and the entries: a passage, and the word's part in its squared length."""
+        word, item, part = [], [], []
+        for i in items:
+            own = np.unique(self.words[i])
+            own = own[weight[own] > 0.35 * weight.max()]  # frequent words tell little
+            word.append(own)
+            item.append(np.full(len(own), i))
+            part.append(weight[own] ** 2 / (weight[own] ** 2).sum())
+        order = np.argsort(np.concatenate(word), kind="stable")
+        # Gaps have the number -1 and meet the last, empty entry.
+        begins = np.concatenate([[0], np.cumsum(np.bincount(np.concatenate(word), minlength=len(weight) + 1))])
+        return begins, np.concatenate(item)[order], np.concatenate(part)[order]
 
     def in_order(self, item: int, text: list[int]) -> int:
         """A bit for each of the passage's words, 0 for those in the longest common subsequence with ``text``."""
@@ -153,47 +115,63 @@ class Passages:
                 state = ((state + met) | (state - met)) & full
         return state
 
+    def near(self, ids: np.ndarray, group: tuple[np.ndarray, ...], least_cosine: float) -> Iterator[tuple[int, int, int, float]]:
+        """Stretches of ``ids`` that may hold a passage: the passage, first and last start, and the cosine.
+
+        The cosine is that of the passage and its own words in the window, whatever stands between them.  A window
+        begins at every telling word; near starts are one stretch.
+        """
+        begins, items, parts = group
+        number = np.diff(begins)[ids]
+        at = np.flatnonzero(number)
+        number = number[at]
+        entry = np.repeat(begins[ids[at]] - np.concatenate([[0], np.cumsum(number)[:-1]]), number) + np.arange(number.sum())
+        if not len(entry):
+            return
+        item, at = items[entry], np.repeat(at, number)
+        apart = len(ids) + int(self.widths.max())
+        key = item * apart + at
+        order = np.argsort(key, kind="stable")
+        key, item, at = key[order], item[order], at[order]
+        sums = np.concatenate([[0], np.cumsum(parts[entry[order]])])
+        held = sums[np.searchsorted(key, key + self.widths[item])] - sums[:-1]
+        some = np.flatnonzero(held >= least_cosine**2 - 1e-9)
+        if not len(some):
+            return
+        item, at, held = item[some], at[some], held[some]
+        cell = at // (self.widths[item] // 4)
+        first = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | (np.diff(cell) != 0)]))
+        last = np.append(first[1:], len(at)) - 1
+        cosine = np.sqrt(np.minimum(1, np.maximum.reduceat(held, first)))
+        yield from zip(item[first].tolist(), at[first].tolist(), at[last].tolist(), cosine.tolist())
+
     def find(self, texts: list[str], least_cosine: float, least_share: float, least_with_answer: float) -> list[list[dict]]:
         """For each text the passages it holds."""
-        gap = max(self.by_width, default=0)
-        ids, starts = word_numbers(texts, self.number, gap)
-        squares = np.where(ids >= 0, self.weight[ids] ** 2, 0)
-        all_sum = np.concatenate([[0], np.cumsum(squares)])
-        known_sum = np.concatenate([[0], np.cumsum(np.where(self.telling[ids], squares, 0))])
         found: list[dict[int, dict]] = [{} for _ in texts]
-        telling = np.flatnonzero(self.telling[ids])
-        for width, items in self.by_width.items():
-            step = width // 4
-            block = np.arange(max(1, -(-len(ids) // step)))
-            at, end = block * step, np.minimum(block * step + width, len(ids))
-            norm, known = all_sum[end] - all_sum[at], known_sum[end] - known_sum[at]
-            # The cosine cannot exceed the share of the window's weight in telling words.
-            block = block[(norm > 0) & (known >= np.maximum(least_cosine**2 * norm, self.least_weight[width]))]
-            for i in range(0, len(block), 2048):
-                some = block[i : i + 2048]
-                cosine = self._windows(ids, telling, some, step) @ self.points[items].T
-                cosine /= np.sqrt(norm[some, None])
-                for row, column in zip(*np.nonzero(cosine >= least_cosine)):
-                    start = int(some[row]) * step
-                    first = start + int((ids[start : start + width] >= 0).argmax())
-                    text = int(np.searchsorted(starts, first, side="right")) - 1
-                    self._verify(
-                        found[text], items[column], ids, start, width, float(cosine[row, column]), least_share, least_with_answer
-                    )
-        return [[f for f in of_text.values() if f["share"] > 0] for of_text in found]
-
-    def _verify(self, found, item, ids, at, width, cosine, least_share, least_with_answer) -> None:
+        if not self.groups:
+            return [[] for _ in texts]
+        gap = int(self.widths.max())
+        ids, starts = word_numbers(texts, self.number, gap)
+        ends = np.append(starts[1:], len(ids)) - gap
+        for group in self.groups:
+            for piece in range(0, len(ids), PIECE_WORDS):
+                for item, first, last, cosine in self.near(ids[piece : piece + PIECE_WORDS + gap], group, least_cosine):
+                    text = int(np.searchsorted(starts, piece + first, side="right")) - 1
+                    begin = max(int(starts[text]), piece + first - int(self.sizes[item]))
+                    end = min(int(ends[text]), piece + last + int(self.widths[item]))
+                    self._verify(found[text], item, ids[begin:end], cosine, least_share, least_with_answer)
+        return [list(of_text.values()) for of_text in found]
+
+    def _verify(self, found, item, around, cosine, least_share, least_with_answer) -> None:
         number, size = int(self.ids[item]), len(self.words[item])
         if found.get(number, {}).get("share", 0) >= least_share:
             return
-        # Gaps between texts hold -1, which matches nothing, and are wider than what is read around the window.
-        around = ids[max(0, at - width // 2) : at + width + width // 2].tolist()
-        missing = self.in_order(item, around)
+        missing = self.in_order(item, around.tolist())
         share = 1 - missing.bit_count() / size
         answered = (missing >> (size - ANSWER_WORDS)).bit_count() <= 1
         if share >= least_share or share >= least_with_answer and answered:
             if share > found.get(number, {}).get("share", 0):
-                found[number] = {"item_id": number, "cosine": min(1.0, cosine), "share": share, "answer": answered}
+                found[number] = {"item_id": number, "cosine": cosine, "share": share, "answer": answered}
 
 
 def benchmark_overlaps(
@@ -202,7 +180,6 @@ def benchmark_overlaps(
     least_cosine: float = 0.35,
     least_share: float = 0.8,
     least_with_answer: float = 0.6,
-    rank: int = 256,
     block_passages: int = 20_000,
 ) -> DataFrame:
     """A row for each document and benchmark passage it holds: ``doc_id``, ``item_id``, ``cosine``, ``share``, ``answer``.
@@ -216,21 +193,17 @@ def benchmark_overlaps(
     kept = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
     blocks = max(1, -(-kept.count() // block_passages))
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    found = [_block_overlaps(docs, kept.where(block == i), least_cosine, least_share, least_with_answer, rank) for i in range(blocks)]
+    found = [_block_overlaps(docs, kept.where(block == i), least_cosine, least_share, least_with_answer) for i in range(blocks)]
     return reduce(DataFrame.unionByName, found)
 
 
-def _block_overlaps(
-    docs: DataFrame, kept: DataFrame, least_cosine: float, least_share: float, least_with_answer: float, rank: int
-) -> DataFrame:
+def _block_overlaps(docs: DataFrame, kept: DataFrame, least_cosine: float, least_share: float, least_with_answer: float) -> DataFrame:
     """:func:`benchmark_overlaps` for passages that fit a worker's memory."""
     items = sorted((r["item_id"], r["text"]) for r in kept.collect() if len(words(r["text"])) >= LEAST_WORDS)
     number = {w: i for i, w in enumerate(sorted({w for _, text in items for w in words(text)}), 1)}
     frequency = document_frequencies(docs, number)
     weight = np.maximum(np.log((frequency[0] + 1) / (frequency + 0.5)), 0.01)
-    # Words around a passage must not outweigh it when its own are common because it was copied often.
-    weight[0] = np.median(weight[1:]) if number else 1.0
-    passages = Passages(items, number, weight, latent_words(kept, number, weight, min(rank, max(1, len(items)))))
+    passages = Passages(items, number, weight)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

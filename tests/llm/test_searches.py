@@ -62,6 +62,16 @@ def test_benchmark_passages_are_found_verbatim_and_paraphrased(spark):
     assert benchmark_overlaps(table, bench.limit(0)).count() == benchmark_overlaps(table.limit(0), bench).count() == 0
 
 
+def test_exact_copies_are_found_however_large_the_benchmark(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 9))) for _ in range(6000)]
+    items = [sentence(rng, words, 50) for _ in range(4000)]
+    docs = [(i, f"{sentence(rng, words, 90)} {items[i]} {sentence(rng, words, 90)}") for i in range(0, 4000, 20)]
+    bench = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i, _ in docs]
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.example", "block", day(5)), ("bad.example", "withdraw", day(10)), ("bad.example/ok", "allow", day(6)),
