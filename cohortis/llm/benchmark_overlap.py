@@ -76,7 +76,8 @@ def document_frequencies(docs: DataFrame, number: dict[str, int]) -> np.ndarray:
 class Passages:
     """The benchmark's passages with what is needed to find them in texts.
 
-    Each telling word lists its passages, in groups that bound how many are met at once.
+    A passage's telling words are the rarer half of its own, so even one copied into most documents has some.  Each
+    telling word lists its passages, in groups that bound how many are met at once.
     """
 
     def __init__(self, items: list[tuple[int, str]], number: dict[str, int], weight: np.ndarray, group: int = 256):
@@ -97,7 +98,7 @@ class Passages:
         word, item, part = [], [], []
         for i in items:
             own = np.unique(self.words[i])
-            own = own[weight[own] > 0.35 * weight.max()]  # frequent words tell little
+            own = own[np.argsort(-weight[own], kind="stable")][: -(-len(own) // 2)]
             word.append(own)
             item.append(np.full(len(own), i))
             part.append(weight[own] ** 2 / (weight[own] ** 2).sum())

@@ -72,6 +72,16 @@ def test_exact_copies_are_found_however_large_the_benchmark(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i, _ in docs]
 
 
+def test_passages_copied_into_many_documents_are_found_in_all(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 9))) for _ in range(6000)]
+    items = [sentence(rng, words, 33) for _ in range(20)]
+    docs = [(i, " ".join([sentence(rng, words, 90), *items[: 1 - min(i % 3, 1)], sentence(rng, words, 90)])) for i in range(600)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    found = benchmark_overlaps(table, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 0) for i in range(0, 600, 3)]
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.example", "block", day(5)), ("bad.example", "withdraw", day(10)), ("bad.example/ok", "allow", day(6)),
