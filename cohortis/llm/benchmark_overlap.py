@@ -25,8 +25,11 @@ from pyspark.sql import functions as F
 
 from cohortis.llm.shared import runs
 
-_WORD = re.compile(r"[^\W_]+")
-#: Shorter passages cannot be told from chance and are ignored.
+#: Letters of scripts that put no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD, _SPLIT_WORD = re.compile(r"[^\W_]+"), re.compile(rf"[^\W_{_UNSPACED}]+|(?!_)\w")
+_HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+#: Parts of shorter passages cannot be told from chance; only their whole word sequence counts.
 LEAST_WORDS = 8
 #: Words at a passage's end that count as its answer.
 ANSWER_WORDS = 5
@@ -35,8 +38,9 @@ PIECE_WORDS = 1 << 15
 
 
 def words(text: str) -> list[str]:
-    """Letters and digits in lower case, cut at all else."""
-    return _WORD.findall(text.lower())
+    """Letters and digits in lower case, cut at all else; each letter of a script without spaces is a word."""
+    split = not text.isascii() and _HAS_UNSPACED.search(text)
+    return (_SPLIT_WORD if split else _WORD).findall(text.lower())
 
 
 def word_numbers(texts: list[str], number: dict[str, int], gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -60,10 +64,10 @@ def document_frequencies(docs: DataFrame, number: dict[str, int]) -> np.ndarray:
             for part in runs(batch):
                 texts = [t or "" for t in part.column(0).to_pylist()]
                 ids, starts = word_numbers(texts, number)
-                text_of = np.repeat(np.arange(len(texts)), np.diff(np.append(starts, len(ids))))
-                known = ids > 0
-                total += np.bincount(np.unique(text_of[known] * len(total) + ids[known]) % len(total), minlength=len(total))
-                total[0] += len(texts)
+                n_texts = total[0] + len(texts)
+                for own in np.split(ids, starts[1:]):
+                    total[own] += 1  # once, however often the text repeats the word
+                total[0] = n_texts
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], names=["word", "n"])
 
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -167,6 +171,10 @@ class Passages:
         number, size = int(self.ids[item]), len(self.words[item])
         if found.get(number, {}).get("share", 0) >= least_share:
             return
+        if size < LEAST_WORDS:
+            if len(around) >= size and (np.lib.stride_tricks.sliding_window_view(around, size) == self.words[item]).all(1).any():
+                found[number] = {"item_id": number, "cosine": cosine, "share": 1.0, "answer": True}
+            return
         missing = self.in_order(item, around.tolist())
         share = 1 - missing.bit_count() / size
         answered = (missing >> (size - ANSWER_WORDS)).bit_count() <= 1
@@ -185,7 +193,8 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """A row for each document and benchmark passage it holds: ``doc_id``, ``item_id``, ``cosine``, ``share``, ``answer``.
 
-    ``benchmark`` has ``item_id`` and ``text``; passages of fewer than eight words, null ones included, are ignored.
+    ``benchmark`` has ``item_id`` and ``text``; passages without words, null ones included, are ignored, and those
+    of fewer than eight words match only where all of them follow one another.
     Workers hold about ``block_passages`` of them at a time: a larger benchmark is searched for in blocks, each of which
     reads the documents anew.  ``share`` is the part of the passage's words that follow in the document in order:
     ``least_share`` makes a match, or ``least_with_answer`` together with the passage's last words (``answer``).
@@ -200,7 +209,7 @@ def benchmark_overlaps(
 
 def _block_overlaps(docs: DataFrame, kept: DataFrame, least_cosine: float, least_share: float, least_with_answer: float) -> DataFrame:
     """:func:`benchmark_overlaps` for passages that fit a worker's memory."""
-    items = sorted((r["item_id"], r["text"]) for r in kept.collect() if len(words(r["text"])) >= LEAST_WORDS)
+    items = sorted((r["item_id"], r["text"]) for r in kept.collect() if words(r["text"]))
     number = {w: i for i, w in enumerate(sorted({w for _, text in items for w in words(text)}), 1)}
     frequency = document_frequencies(docs, number)
     weight = np.maximum(np.log((frequency[0] + 1) / (frequency + 0.5)), 0.01)

@@ -82,6 +82,14 @@ def test_passages_copied_into_many_documents_are_found_in_all(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, 0) for i in range(0, 600, 3)]
 
 
+def test_short_passages_and_scripts_without_spaces(spark):
+    items = ["Who wrote Faust?", "水的沸点在海平面上是一百摄氏度,在高山上则更低", "东京", "!?"]
+    docs = ["they asked: who wrote faust, and when", "who else wrote Faust", "大家知道水的沸点在海平面上是一百摄氏度,在高山上则更低。", "我住在东京都", "东方的京城", "Faust", "who wrote"]
+    table = spark.createDataFrame([*enumerate(docs)], "doc_id long, text string")
+    found = benchmark_overlaps(table, spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (2, 1), (3, 2)]
+
+
 def test_captures_meet_the_entries_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     entries = [("bad.example", "block", day(5)), ("bad.example", "withdraw", day(10)), ("bad.example/ok", "allow", day(6)),
