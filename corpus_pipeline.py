@@ -19,23 +19,38 @@ from cohortis.llm.shared import hash_part, stored, table
 from cohortis.llm.simhash_dedup import near_duplicates
 
 
+def with_keys(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` with a unique ``_key``, stored so that it stays; and ``_key`` as ``doc_id`` with the texts.
+
+    Documents may lack an id or share one, so what is found out about a text is joined back by its key.
+    """
+    rows = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
+    return rows, rows.select(F.col("_key").alias("doc_id"), "text")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that the quality rules reject."""
+    rows, texts = with_keys(docs)
     labels = table(spark, root, "labels").where(hash_part("doc_id", 5) != 0)
-    good = score_quality(docs, labels).where("predicted = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi").select(docs.columns)
+    labels = rows.select("_key", "doc_id").join(labels, "doc_id").select(F.col("_key").alias("doc_id"), "quality")
+    good = score_quality(texts, labels).where("predicted = 1").select(F.col("doc_id").alias("_key"))
+    return rows.join(good, "_key", "left_semi").select(docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group, and one row of those that share an id."""
-    first = near_duplicates(docs, shingle_words=3, max_bits=3).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the smallest id of each near-duplicate group; one without an id only if none has any."""
+    rows, texts = with_keys(docs)
+    groups = near_duplicates(texts, shingle_words=3, max_bits=3).select(F.col("doc_id").alias("_key"), "component_id")
+    by_id = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    first = rows.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(F.min(by_id)["_key"].alias("_key"))
+    return rows.join(first, "_key", "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops the documents that hold a benchmark passage."""
-    leaks = benchmark_overlaps(docs, table(spark, root, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows, texts = with_keys(docs)
+    leaks = benchmark_overlaps(texts, table(spark, root, "benchmark")).select(F.col("doc_id").alias("_key")).distinct()
+    return rows.join(leaks, "_key", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
