@@ -4,18 +4,22 @@ Known shapes are assignments to credential names, cloud access keys and long
 hexadecimal runs.  Other values that a text presents as a password or key are
 judged by guess cost: the cheapest way to cut the value into words, dates,
 repeats, keyboard walks and brute-force characters, as an attacker would try
-them.  Cheap values, such as ``password123``, are not secrets.
+them.  Cheap values, such as ``password123``, are not secrets.  The words are
+those that the documents themselves use outside of such values.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator, Set
 from math import log10
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortis.llm.shared import map_texts
+from cohortis.llm.shared import map_texts, runs
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -42,8 +46,13 @@ COMMON_WORDS = (
 ).split()
 
 _RANK = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-#: Any other run of letters counts as a word of a large dictionary, so that prose after a credential name stays.
+#: Other known words cost as much as a large dictionary takes, so that prose after a credential name stays.
 _LETTERS, _DICTIONARY_COST = re.compile(r"[^\W\d_][a-zß-ÿ]{2,}"), 5.0
+#: log10 of the guesses for a letter when frequent ones are tried first, from their shares in English text.
+_LETTER_COST = {
+    letter: min(1.5, -log10(share / 1000))
+    for letter, share in zip("etaoinshrdlcumwfgypbvkjxqz", (127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20, 20, 19, 15, 10, 8, 2, 2, 1, 1))
+}
 _LONGEST_WORD = max(map(len, COMMON_WORDS))
 _KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 _NEXT_KEYS = {(a, b) for row in _KEY_ROWS for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
@@ -54,8 +63,11 @@ _DATE = re.compile(
 _PLAIN = str.maketrans("@4310$5!7", "aaeiossit")
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` takes; 0 for an empty value."""
+def guess_cost(value: str, known: Set[str] | None = None) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` takes; 0 for an empty value.
+
+    ``known`` has the dictionary's words in lower case; without it, every run of letters passes for one.
+    """
     low, size = value.lower(), len(value)
     plain = low.translate(_PLAIN)
     best = [0.0] + [float("inf")] * size
@@ -76,23 +88,48 @@ def guess_cost(value: str) -> float:
                 capital = 0.0 if value[i:end] == low[i:end] else 0.5
                 best[end] = min(best[end], best[i] + log10(rank) + 0.5 + capital)
         if (not i or not value[i - 1].isalpha()) and (letters := _LETTERS.match(value, i)):
-            best[letters.end()] = min(best[letters.end()], best[i] + _DICTIONARY_COST)
+            cost, run = _DICTIONARY_COST, letters[0].lower()
+            if known is not None and run not in known:
+                cost = max(cost, sum(_LETTER_COST.get(letter, 1.5) for letter in run))
+            best[letters.end()] = min(best[letters.end()], best[i] + cost)
         if value[i].isdigit() and (date := _DATE.match(value, i)):
             best[date.end()] = min(best[date.end()], best[i] + (2.0 if date.end() - i == 4 else 4.5))
     return best[size]
 
 
-def secret_spans(text: str, least_cost: float) -> list[tuple[int, int, int]]:
+def known_words(docs: DataFrame, most: int = 200_000) -> frozenset[str]:
+    """The ``most`` frequent words of the documents, in lower case; each is in two at least.
+
+    Values in credential contexts do not count, or a password in many copies of a text would pass for a word.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in runs(batch):
+                n: Counter[str] = Counter()
+                for text in part.column(0).to_pylist():
+                    low = (text or "").lower()
+                    if any(name in low for name in _CONTEXT_NAMES):
+                        low = _CONTEXT.sub(" ", low)
+                    n.update(set(_LETTERS.findall(low)))
+                yield pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.string()), pa.array(n.values(), pa.int64())], names=["word", "n"])
+
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, "word string, n long")
+    frequent = counted.groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").orderBy(F.desc("n"), "word").limit(most)
+    return frozenset(row["word"] for row in frequent.collect())
+
+
+def secret_spans(text: str, least_cost: float, known: Set[str] | None = None) -> list[tuple[int, int, int]]:
     """(start, end, kind's index in :data:`KINDS`) of the secrets in one text, by start, then kind."""
     found = [(m.start(), m.end(), 1) for m in _ACCESS.finditer(text)] + [(m.start(), m.end(), 2) for m in _HEX.finditer(text)]
     low = text.lower()
     if any(name in low for name in _CONTEXT_NAMES):
         found += [(m.start(), m.end(), 0) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
-        known = list(found)
+        shaped = list(found)
         for m in _CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)]}")
             start, end = m.start(1), m.start(1) + len(value)
-            if guess_cost(value) >= least_cost and not any(a < end and start < b for a, b, _ in known):
+            if guess_cost(value, known) >= least_cost and not any(a < end and start < b for a, b, _ in shaped):
                 found.append((start, end, 3))
     return sorted(found, key=lambda span: (span[0], span[2]))
 
@@ -104,8 +141,10 @@ def find_secrets(docs: DataFrame, least_cost: float = 8.0) -> DataFrame:
     no spans; repeated rows each get theirs; other columns are ignored.
     """
 
+    known = known_words(docs)
+
     def scan(texts: list[str]) -> dict[str, list]:
-        spans = (secret_spans(t, least_cost) for t in texts)
+        spans = (secret_spans(t, least_cost, known) for t in texts)
         return {"spans": [[{"kind": KINDS[k], "start": a, "end": b} for a, b, k in found] for found in spans]}
 
     return map_texts(docs, ["doc_id"], scan, "spans array<struct<kind:string,start:int,end:int>>")
@@ -114,8 +153,10 @@ def find_secrets(docs: DataFrame, least_cost: float = 8.0) -> DataFrame:
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", least_cost: float = 8.0) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; null texts stay null, all other columns as they are."""
 
+    known = known_words(docs)
+
     def clean(texts: list[str]) -> dict[str, list]:
-        return {"_clean": [_masked(t, secret_spans(t, least_cost), mask) for t in texts]}
+        return {"_clean": [_masked(t, secret_spans(t, least_cost, known), mask) for t in texts]}
 
     others = [c for c in docs.columns if c != "text"]
     return map_texts(
