@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,6 +34,7 @@ from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
 from cohortis.plans.publish import ingest_reason
 from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, TRACKING_FIELDS
+from cohortis.session import new_run_dir
 
 # Copies of one event received within this many seconds of a kept copy are dropped.
 DEDUP_SECONDS = 72 * 3600
@@ -167,20 +168,28 @@ def run_daily_active_devices(spark: SparkSession, landing: str, state_path: str,
 
 # ---------------------------------------------------------------- deduplication
 
-_KEPT = "array<struct<received_at:timestamp,folder:string,d:string>>"
+def _kept_copies(spark: SparkSession, copies: DataFrame) -> DataFrame:
+    """Of each event's copies by time of receipt, those more than 72 hours after the last kept one.
 
-
-def _kept_copies(copies: Column) -> Column:
-    """Of an event's copies by time of receipt, those more than 72 hours after the last kept one; ``old`` ones were kept before."""
-    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast(_KEPT).alias("kept"))
-
-    def take(so_far: Column, copy: Column) -> Column:
-        row = F.struct(copy["received_at"].alias("received_at"), copy["folder"].alias("folder"), copy["d"].alias("d"))
-        fresh = so_far["last"].isNull() | (copy["at"] - so_far["last"] > DEDUP_SECONDS * 1_000_000)
-        kept = F.when(copy["old"], so_far["kept"]).otherwise(F.concat(so_far["kept"], F.array(row)))
-        return F.when(copy["old"] | fresh, F.struct(copy["at"].alias("last"), kept.alias("kept"))).otherwise(so_far)
-
-    return F.aggregate(copies, start, take, lambda end: end["kept"])
+    ``copies`` has ``event``, ``at``, ``new``, ``received_at``, ``folder`` and ``d``; those not ``new`` were kept before
+    and are left out of the result.  Every round takes one more copy of each event, so no event's copies have to fit one task.
+    """
+    path, number = new_run_dir(spark, "event-copies"), 0
+    kept: list[str] = []
+    while True:
+        copies.write.parquet(f"{path}/left-{number}")
+        copies = spark.read.schema(copies.schema).parquet(f"{path}/left-{number}")
+        if number and copies.isEmpty():
+            return spark.read.schema(first.schema).parquet(*kept).where("k.new").select("event.*", "k.received_at", "k.folder", "k.d")
+        first = copies.groupBy("event").agg(F.min(F.struct("at", "new", "received_at", "folder", "d")).alias("k"))
+        kept.append(f"{path}/kept-{number}")
+        first.write.parquet(kept[-1])
+        last = spark.read.schema(first.schema).parquet(kept[-1]).select("event", F.col("k.at").alias("last"))
+        later = F.col("at") > F.when(F.col("new"), F.col("last") + DEDUP_SECONDS * 1_000_000).otherwise(F.col("last"))
+        # A copy without a time of receipt comes first and covers no other.
+        later = F.coalesce(later, F.col("at").isNotNull())
+        copies = copies.join(last, "event").where(later).select(copies.columns)
+        number += 1
 
 
 def run_dedup_events(spark: SparkSession, landing: str, table_path: str, checkpoint: str) -> DataFrame:
@@ -190,21 +199,19 @@ def run_dedup_events(spark: SparkSession, landing: str, table_path: str, checkpo
     The kept rows of the last 72 hours are the job's memory, so a batch that is replayed finds the same rows and
     replaces its own.
     """
-    at = F.unix_micros("received_at").alias("at")
+    event, at = F.struct(*TRACKING_FIELDS).alias("event"), F.unix_micros("received_at").alias("at")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # Repeats with one time of receipt shrink to one row before the shuffle.
         copies = batch.groupBy(*TRACKING_FIELDS, "received_at").agg(F.min(F.struct("folder", "d")).alias("w"))
-        copies = copies.select(*TRACKING_FIELDS, at, F.lit(False).alias("old"), "received_at", "w.folder", "w.d")
+        copies = copies.select(event, at, F.lit(True).alias("new"), "received_at", "w.folder", "w.d")
         if batch_id:
             earliest = batch.agg(F.min("received_at")).first()[0]
             kept = spark.read.schema(_DEDUP_TABLE).parquet(table_path).where(
                 (F.col("batch") < batch_id) & (F.col("received_at") >= F.lit(earliest) - F.expr("interval 72 hours"))
             )
-            copies = copies.unionByName(kept.select(*TRACKING_FIELDS, at, F.lit(True).alias("old"), "received_at", "folder", "d"))
-        by_time = F.array_sort(F.collect_list(F.struct("at", "old", "received_at", "folder", "d")))
-        events = copies.groupBy(*TRACKING_FIELDS).agg(by_time.alias("copies"))
-        rows = events.select(*TRACKING_FIELDS, F.explode(_kept_copies(F.col("copies"))).alias("k")).select(*TRACKING_FIELDS, "k.*")
+            copies = copies.unionByName(kept.select(event, at, F.lit(False).alias("new"), "received_at", "folder", "d"))
+        rows = _kept_copies(spark, copies)
         rows.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(f"{table_path}/batch={batch_id}")
 
     _run(landing_stream(spark, landing).writeStream.foreachBatch(write), checkpoint)
