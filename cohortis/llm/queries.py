@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortis.llm import benchmark_overlap, language_mix, pattern_packing, quality_rules, recurrent_lm, secret_scan, simhash_dedup, token_files, vector_dedup
-from cohortis.llm.shared import hash_part, table
+from cohortis.llm import benchmark_overlap, chunk_dedup, language_mix, pattern_packing, quality_rules, recurrent_lm, secret_scan, simhash_dedup, token_files, vector_dedup, whitening
+from cohortis.llm.shared import hash_part, stored, table
 from cohortis.session import new_run_dir
 
 
@@ -77,3 +78,33 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 1024 tokens."""
     return pattern_packing.pack(table(spark, root, "documents"), tokenizer("byte_bpe_50k.json"), end_id=2, capacity=1024)
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which document stays of every group with equal texts, white space aside."""
+    return chunk_dedup.exact_duplicates(table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, counted in steps of 1/64 from -1,000,000 on."""
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.floor(64 * c) + 1_000_000)
+    vectors = table(spark, root, "embeddings").where(whitening.finite(F.col("embedding"))).select("vec_id", whole.alias("vector"))
+    found, model = whitening.whiten(vectors, wanted=32)
+    rows = stored(found, "whitened")
+    if model is None:
+        model = whitening.Whitening(0, *[np.zeros(0)] * 4, total=0.0)
+    sums = [r["total"] for r in rows.select(F.posexplode("vector")).groupBy("pos").agg(F.sum(F.col("col").cast("long")).alias("total")).orderBy("pos").collect()]
+    # Whole numbers throughout: the mean would round. Null where the sum does not fit 64 bits.
+    away = F.zip_with(F.col("vector").cast("array<long>"), F.lit(sums).cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(model.n)), s))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.lit([float(v / model.total) for v in model.variances]).cast("array<double>")
+    error = whitening.identity_error(rows.select(F.col("whitened").alias("vector")), len(model.variances))
+    return rows.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("at")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )

@@ -28,6 +28,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spread_join(rows: DataFrame, groups: DataFrame, key: str, row_key: str, parts: int = 256) -> DataFrame:
+    """``rows`` left-joined to ``groups``, which has each ``key`` once; no task gets all rows of a frequent key.
+
+    The rows of a key are dealt by their ``row_key`` into ``parts`` parts.  A group is first copied to the parts that
+    its rows are in, and only these copies meet the rows.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(row_key), F.lit(parts)).cast("int"))
+    copies = dealt.select(key, "_part").distinct().join(groups, key)
+    return dealt.join(copies, [key, "_part"], "left").drop("_part")
+
+
 def hash_part(key: str, parts: int) -> Column:
     """crc32 of the key's text, modulo ``parts``: a split of rows that never changes."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts
