@@ -89,6 +89,14 @@ def count_all(df: DataFrame, name: str = "n_events") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def any_id_in(ids: list[str]) -> Column:
+    """True when any of the three id columns equals one of ``ids``, exactly; no precedence applies."""
+    found = F.lit(False)
+    for name in DEVICE_ID_COLUMNS:
+        found = found | F.col(name).isin(*ids)
+    return found
+
+
 def organic_device_event_count(ev: DataFrame, app: str, device: str, day: str) -> DataFrame:
     """Organic events of one app on one day carrying ``device`` in any id column."""
     rows = ev.where(

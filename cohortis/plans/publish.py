@@ -27,7 +27,8 @@ from cohortis.sources.log import AVRO, day_folder_scan, read_table, tracking_eve
 PUBLISH_WINDOW_DAYS = 8
 
 
-def _run_database(spark: SparkSession, label: str) -> tuple[str, str]:
+def run_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """The folder of a new run and a new database whose tables lie in it."""
     run = new_run_dir(spark, label)
     db = re.sub(r"[^0-9a-zA-Z_]", "_", run.rsplit("/", 1)[-1])
     warehouse.create_database(spark, db, f"{run}/warehouse")
@@ -137,19 +138,25 @@ def publish_day_retention(
     last: str | None = None,
     out_root: str | None = None,
     staging_table: str | None = None,
+    days: str | None = None,
 ) -> DataFrame:
     """Daily publishing run over the tracking log.
 
     Left out, the run covers the last eight day folders and publishes under
-    the first of them; the staging table is a new seven-column table.
+    the first of them; the staging table is a new seven-column table.  With
+    ``days``, the log is read from the day folders that match (see
+    :func:`tracking_events`).  A log without rows replaces the folder of
+    ``day`` by an empty one; without a ``day`` as well, there is none to replace.
     """
-    ev = tracking_events(spark, root)
+    ev = tracking_events(spark, root, days)
+    if last is None:
+        last = ev.agg(F.max("d")).first()[0] or first or day
     if last is None:
-        last = ev.agg(F.max("d")).first()[0] or ""
+        return spark.createDataFrame([], RETENTION_SCHEMA)
     if first is None:
         first = (dt.date.fromisoformat(last) - dt.timedelta(days=PUBLISH_WINDOW_DAYS - 1)).isoformat()
     day = day or first
-    run, db = _run_database(spark, "publish")
+    run, db = run_database(spark, "publish")
     out_root = out_root or f"{run}/retention"
     if staging_table is None:
         staging_table = warehouse.create_table(spark, f"{db}.retention_staging", RETENTION_SCHEMA)
@@ -190,7 +197,7 @@ def retention_export(
     spark: SparkSession, root: str, target_table: str | None = None, quarantine_table: str | None = None
 ) -> DataFrame:
     """Loads the waiting result lines into the warehouse table; returns the rows appended."""
-    _, db = _run_database(spark, "export")
+    _, db = run_database(spark, "export")
     if target_table is None:
         target_table = warehouse.create_table(spark, f"{db}.retention", RETENTION_SCHEMA)
     quarantine_table = quarantine_table or f"{db}.export_quarantine"
@@ -232,7 +239,7 @@ def clean_staging_copy(spark: SparkSession, fact_table: str, staging_table: str,
 
 def staging_fact_cleanup(spark: SparkSession, root: str) -> DataFrame:
     """Builds the cleaned staging copy of the ``retention_facts`` table; the facts stay unchanged."""
-    run, db = _run_database(spark, "staging")
+    run, db = run_database(spark, "staging")
     facts = warehouse.register_table(spark, f"{db}.retention_facts", f"{root.rstrip('/')}/retention_facts.parquet")
     return clean_staging_copy(spark, facts, f"{db}.retention_staging", f"{run}/versions").select(*RETENTION_COLUMNS)
 
@@ -260,6 +267,6 @@ def retention_facts_merge(spark: SparkSession, root: str) -> DataFrame:
     The given fact files are only read: the warehouse table starts over them
     and switches to a merged version written in the run folder.
     """
-    run, db = _run_database(spark, "merge")
+    run, db = run_database(spark, "merge")
     facts = warehouse.register_table(spark, f"{db}.retention_facts", f"{root.rstrip('/')}/retention_facts.parquet")
     return merge_retention_facts(spark, tracking_events(spark, root), facts, f"{run}/versions")

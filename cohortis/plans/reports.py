@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortis.operators import analytics as an
 from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
+from cohortis.session import work_dir
 from cohortis.sources.log import as_current_version, tracking_events, tracking_legacy
 
 
@@ -115,6 +116,7 @@ def retention_propensity_model(spark: SparkSession, root: str, cutoff: int | Non
     """
     from cohortis.operators.propensity import default_cutoff, first_day_features, train_and_score
 
+    work_dir(spark)  # where the features are checkpointed
     ev = tracking_events(spark, root)
     features = first_day_features(ev, attribution_rows(ev)).checkpoint()
     return train_and_score(features, cutoff if cutoff is not None else default_cutoff(features))

@@ -1,4 +1,8 @@
-"""Retention jobs over the whole tracking log."""
+"""Retention jobs over the whole tracking log.
+
+With ``days``, a job reads the log from day folders below ``root``, Avro files of either record version, instead of the
+table: one day, or several by a glob such as ``2025-03-2[0-7]``.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,7 @@ from cohortis.sources import files
 from cohortis.sources.log import tracking_events
 
 
-def install_retention(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def install_retention(spark: SparkSession, root: str, out_path: str | None = None, days: str | None = None) -> DataFrame:
     """Per app and device: active 1, 2 and 3+ days after the anchor install.
 
     Credited to the anchor install's network and site; devices with no flag
@@ -24,13 +28,13 @@ def install_retention(spark: SparkSession, root: str, out_path: str | None = Non
     to ``out_path``, a new run folder if left out, and read back from there.
     """
     path = out_path or new_run_dir(spark, "install-retention")
-    files.tsv_sink(ret.install_retention(attribution_rows(tracking_events(spark, root))), path)
+    files.tsv_sink(ret.install_retention(attribution_rows(tracking_events(spark, root, days))), path)
     return files.tsv_scan(spark, path, RETENTION_SCHEMA)
 
 
-def retention_flags(spark: SparkSession, root: str) -> DataFrame:
+def retention_flags(spark: SparkSession, root: str, days: str | None = None) -> DataFrame:
     """Flags and install time for every device with an anchor install, zeros included."""
-    return ret.retention_flags(attribution_rows(tracking_events(spark, root))).select(
+    return ret.retention_flags(attribution_rows(tracking_events(spark, root, days))).select(
         *ret.ATTRIBUTION_KEYS, *ret.FLAGS, "install_time"
     )
 
@@ -67,26 +71,26 @@ def retention_change_feed(spark: SparkSession, root: str, since: dt.datetime | N
 _MASK_SCHEMA = T.StructType([*[T.StructField(k, T.StringType()) for k in ret.EVENT_KEYS], T.StructField("retention_mask", T.IntegerType())])
 
 
-def event_retention(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def event_retention(spark: SparkSession, root: str, out_path: str | None = None, days: str | None = None) -> DataFrame:
     """Repeat-event retention mask per app, network, device and kind of event.
 
     Written as headerless tab-separated lines to ``out_path``, a new run folder if left out, and read back from
     there.  Event names hold tabs and line breaks, so values are escaped.
     """
     path = out_path or new_run_dir(spark, "event-retention")
-    masks = ret.event_retention(tracking_events(spark, root))
+    masks = ret.event_retention(tracking_events(spark, root, days))
     masks.select(files.escaped_line(_MASK_SCHEMA.names).alias("value")).write.mode("overwrite").text(path)
     return files.escaped_scan(spark, path, _MASK_SCHEMA)
 
 
-def event_retention_file(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+def event_retention_file(spark: SparkSession, root: str, out_path: str | None = None, days: str | None = None) -> DataFrame:
     """The lines of repeat-event retention in byte order of their keys, numbered from 0.
 
     The text files below ``out_path`` hold the same order by file name.  Each sorted partition is numbered on its
     own and then moved up by the lines of those before it.
     """
     path = out_path or new_run_dir(spark, "event-retention-lines")
-    masks = ret.event_retention(tracking_events(spark, root))
+    masks = ret.event_retention(tracking_events(spark, root, days))
     lines = masks.select(files.escaped_line(ret.EVENT_KEYS).alias("key"), "retention_mask").orderBy("key")
     line = F.concat_ws("\t", "key", F.col("retention_mask").cast("string")).alias("line")
     placed = f"{path}-placed"

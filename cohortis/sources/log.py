@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, LEGACY_SCHEMA
+from cohortis.schema import DEVICE_ID_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA, LEGACY_SCHEMA
 
 # Spark's built-in Avro data source, named by class so that it resolves
 # without the short format alias.
@@ -29,8 +29,14 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def tracking_events(spark: SparkSession, root: str) -> DataFrame:
-    """The current-version tracking log stored as the ``tracking_events`` table."""
+def tracking_events(spark: SparkSession, root: str, days: str | None = None, fmt: str = AVRO) -> DataFrame:
+    """The current-version tracking log: the ``tracking_events`` table below ``root``, or day folders.
+
+    With ``days``, one day or a glob such as ``2025-03-2[0-7]``, the matching day folders below ``root`` are read, in
+    the format ``fmt`` and of either record version.
+    """
+    if days is not None:
+        return day_folder_scan(spark, root, days, fmt)
     return read_table(spark, root, "tracking_events", EVENT_SCHEMA)
 
 
@@ -104,6 +110,26 @@ def event_avro_schema(name: str = "TrackingRecord") -> dict:
     }
 
 
-def partitioned_table_scan(spark: SparkSession, table: str, day: str) -> DataFrame:
-    """All rows of one day partition of a catalog table."""
-    return spark.table(table).where(F.col("d") == F.lit(day))
+def partitioned_table_scan(spark: SparkSession, table: str, first: str | None, last: str | None) -> DataFrame:
+    """The rows of a catalog table's day partitions from ``first`` to ``last``; None leaves that end open.
+
+    Days compare as text.  Partitions of other days are not opened.
+    """
+    rows = spark.table(table)
+    if first is not None:
+        rows = rows.where(F.col("d") >= F.lit(first))
+    return rows if last is None else rows.where(F.col("d") <= F.lit(last))
+
+
+def store_log_table(ev: DataFrame, table: str, row_group_bytes: int = 16 << 20) -> str:
+    """Writes the log as the catalog table ``table``, partitioned by day, so that single devices are found quickly.
+
+    Rows are in order of their ids, and the files hold Bloom filters on each id column: a lookup opens only the row
+    groups, of ``row_group_bytes``, that may hold its ids.
+    """
+    dealt = ev.repartitionByRange("d", *DEVICE_ID_COLUMNS).sortWithinPartitions("d", *DEVICE_ID_COLUMNS)
+    writer = dealt.write.format("parquet").partitionBy("d").option("parquet.block.size", row_group_bytes)
+    for name in DEVICE_ID_COLUMNS:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+    writer.option("parquet.bloom.filter.adaptive.enabled", "true").saveAsTable(table)
+    return table

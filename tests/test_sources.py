@@ -173,7 +173,7 @@ def test_avro_day_folders_and_catalog_partition(spark):
     got = log.day_folder_scan(spark, root, "2025-03-0[12]", fmt=log.AVRO)
     assert got.count() == 4 and got.columns == EVENT_COLUMNS
     got.write.partitionBy("d").option("path", f"{root}-table").saveAsTable("avro_days_test")
-    one = log.partitioned_table_scan(spark, "avro_days_test", "2025-03-02")
+    one = log.partitioned_table_scan(spark, "avro_days_test", "2025-03-02", "2025-03-02")
     assert one.count() == 2
     assert "PartitionFilters: [isnotnull(d" in one._jdf.queryExecution().executedPlan().toString()
 
