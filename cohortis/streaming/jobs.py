@@ -6,12 +6,10 @@ restarted at any point without losing or repeating rows:
 
 * Ingest uses the file sink, whose commit log makes each output file count
   exactly once.
-* The reports keep their state as a table of per-batch partial aggregates.
-  Every micro-batch overwrites its own ``batch=<id>`` folder, so a batch
-  replayed after a failure replaces its earlier attempt instead of adding to
-  it.  Reading the report merges the partials: min/max and distinct sets are
-  idempotent, counts are summed once per batch folder.  Now and then a batch
-  stores all state so far, and older folders are no longer read.
+* The reports keep their state and result in parts by a hash of their keys.
+  A micro-batch merges its rows into the parts they belong to and writes only
+  these anew, in folders of its own.  A batch replayed after a failure starts
+  from what the one before it left and replaces its earlier attempt.
 * Deduplication needs each event's last kept copy; the rows it has kept so
   far are that memory.
 
@@ -22,6 +20,7 @@ continuously.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +57,43 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-#: Every so many batches, one stores all state so far, so that a report reads at most this many folders.
-MERGE_EVERY = 50
+#: Parts that reports and their state are kept in, by a hash of the report's keys.
+PARTS = 64
+
+
+class _Parts:
+    """A table in parts, of which each batch writes some anew: ``<path>/batch=<id>/part=<n>``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path = spark, path
+        self.schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("part", T.IntegerType())])
+
+    def write(self, rows: DataFrame, keys: list[str], batch_id: int) -> None:
+        part = F.pmod(F.xxhash64(*keys), F.lit(PARTS)).cast("int")
+        rows.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, written: dict[int, int]) -> DataFrame:
+        """The parts in ``written``, each as its batch there wrote it; other folders are not opened."""
+        folders = [f"{self.path}/batch={i}" for i in sorted(set(written.values()))]
+        batch_of = F.create_map(*[F.lit(x).cast("long") for pair in written.items() for x in pair])
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.element_at(batch_of, F.col("part").cast("long")) == F.col("batch")).drop("batch", "part")
+
+
+def _versions(spark: SparkSession, result_path: str) -> DataFrame:
+    return spark.read.schema("part int, written long, columns string, batch long").parquet(f"{result_path}/versions")
+
+
+def current_report(spark: SparkSession, result_path: str) -> DataFrame:
+    """The report as of the last complete batch.
+
+    A batch ends by naming, for every part, the batch that wrote it last.  Files of earlier batches stay, so a reader
+    always finds a complete report, and one that has begun goes on with the version it found.
+    """
+    versions = _versions(spark, result_path)
+    rows = versions.where(F.col("batch") == versions.agg(F.max("batch")).first()[0]).collect()  # one for each part
+    schema = T.StructType.fromJson(json.loads(rows[0]["columns"]))
+    return _Parts(spark, f"{result_path}/rows", schema).read({r["part"]: r["written"] for r in rows})
 
 
 def _keep_report(
@@ -67,31 +101,41 @@ def _keep_report(
     state_path: str,
     checkpoint: str,
     result_path: str,
+    keys: list[str],
     partial: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame], DataFrame],
     report: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Keeps ``report`` of all rows so far in ``result_path``, which every batch replaces.
+    """Keeps ``report`` of all rows so far in ``result_path``, for :func:`current_report` to read.
 
     ``partial`` reduces a batch to state, ``merge`` unites state of several batches in the same columns, and
-    ``report`` makes the result of merged state.
+    ``report`` makes the result of merged state.  State with equal ``keys`` decides the result rows with these keys,
+    so a batch reads and rewrites only the parts that its own keys fall into.
     """
     spark = stream.sparkSession
 
-    def state(last: int) -> DataFrame:
-        """All state up to a batch, from the last merging batch on."""
-        first = max(0, (last + 1) // MERGE_EVERY * MERGE_EVERY - 1)
-        return spark.read.parquet(*[f"{state_path}/batch={i}" for i in range(first, last + 1)])
-
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Part -1 has no rows; it keeps the list of parts from being empty.
+        written = {-1: batch_id}
+        if batch_id:
+            written = {r["part"]: r["written"] for r in _versions(spark, result_path).where(F.col("batch") == batch_id - 1).collect()}
         rows = partial(batch)
-        if batch_id and (batch_id + 1) % MERGE_EVERY == 0:
-            rows = merge(rows.unionByName(state(batch_id - 1)))
-        rows.write.mode("overwrite").parquet(f"{state_path}/batch={batch_id}")
-        report(merge(state(batch_id))).write.mode("overwrite").parquet(result_path)
+        arrived, state = (_Parts(spark, f"{state_path}/{name}", rows.schema) for name in ("arrived", "merged"))
+        arrived.write(rows, keys, batch_id)
+        folder = spark.read.schema(arrived.schema).option("basePath", arrived.path).parquet(f"{arrived.path}/batch={batch_id}")
+        touched = [r["part"] for r in folder.select("part").distinct().collect()]  # at most PARTS
+        rows = folder.drop("batch", "part")
+        earlier = {part: written[part] for part in touched if part in written}
+        state.write(merge(rows.unionByName(state.read(earlier)) if earlier else rows), keys, batch_id)
+        written |= dict.fromkeys(touched, batch_id)
+        result = report(state.read(dict.fromkeys([-1, *touched], batch_id)))
+        _Parts(spark, f"{result_path}/rows", result.schema).write(result, keys, batch_id)
+        listed = [(part, at, result.schema.json()) for part, at in written.items()]
+        versions = spark.createDataFrame(listed, "part int, written long, columns string").coalesce(1)
+        versions.write.mode("overwrite").parquet(f"{result_path}/versions/batch={batch_id}")
 
     _run(stream.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(result_path)
+    return current_report(spark, result_path)
 
 
 # ---------------------------------------------------------------- ingest
@@ -117,7 +161,7 @@ def run_install_retention(spark: SparkSession, landing: str, state_path: str, ch
     """
     stream = landing_stream(spark, landing, files_per_batch)
     partial = lambda batch: ret.attribution_buckets(attribution_rows(batch))
-    return _keep_report(stream, state_path, checkpoint, result_path, partial, ret.merge_buckets, ret.retention_from_buckets)
+    return _keep_report(stream, state_path, checkpoint, result_path, ret.DEVICE_KEYS, partial, ret.merge_buckets, ret.retention_from_buckets)
 
 
 def run_event_retention(spark: SparkSession, landing: str, state_path: str, checkpoint: str,
@@ -128,7 +172,7 @@ def run_event_retention(spark: SparkSession, landing: str, state_path: str, chec
     """
     stream = landing_stream(spark, landing, files_per_batch)
     partial = lambda batch: ret.time_day_buckets(ret.event_rows(batch), ret.EVENT_KEYS)
-    return _keep_report(stream, state_path, checkpoint, result_path, partial, ret.merge_buckets, ret.event_retention_from_buckets)
+    return _keep_report(stream, state_path, checkpoint, result_path, ret.EVENT_KEYS, partial, ret.merge_buckets, ret.event_retention_from_buckets)
 
 
 # ---------------------------------------------------------------- day probe counts
@@ -138,7 +182,7 @@ def run_day_probe_counts(spark: SparkSession, landing: str, state_path: str, che
     """Keeps the per-day probe counts current; a row counts in its day folder however late it arrives."""
     stream = landing_stream(spark, landing, files_per_batch)
     add = lambda counts: counts.groupBy("d").agg(*[F.sum(c).alias(c) for c in ["n_rows", *P.PROBES]])
-    return _keep_report(stream, state_path, checkpoint, result_path, P.day_probe_report, add, lambda counts: counts)
+    return _keep_report(stream, state_path, checkpoint, result_path, ["d"], P.day_probe_report, add, lambda counts: counts)
 
 
 # ---------------------------------------------------------------- daily active devices
@@ -163,7 +207,7 @@ def run_daily_active_devices(spark: SparkSession, landing: str, state_path: str,
     """Distinct devices per app and UTC event day, counting rows received by two days after the day ends."""
     stream = landing_stream(spark, landing, files_per_batch)
     count = lambda devices: devices.groupBy("app_id", "day").agg(F.count("*").alias("active_devices"))
-    return _keep_report(stream, state_path, checkpoint, result_path, _active_partial, DataFrame.distinct, count)
+    return _keep_report(stream, state_path, checkpoint, result_path, ["app_id", "day"], _active_partial, DataFrame.distinct, count)
 
 
 # ---------------------------------------------------------------- deduplication
