@@ -190,6 +190,7 @@ def benchmark_overlaps(
     least_share: float = 0.8,
     least_with_answer: float = 0.6,
     block_passages: int = 20_000,
+    least_words: int = 1,
 ) -> DataFrame:
     """A row for each document and benchmark passage it holds: ``doc_id``, ``item_id``, ``cosine``, ``share``, ``answer``.
 
@@ -203,13 +204,13 @@ def benchmark_overlaps(
     kept = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
     blocks = max(1, -(-kept.count() // block_passages))
     block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
-    found = [_block_overlaps(docs, kept.where(block == i), least_cosine, least_share, least_with_answer) for i in range(blocks)]
+    found = [_block_overlaps(docs, kept.where(block == i), least_cosine, least_share, least_with_answer, least_words) for i in range(blocks)]
     return reduce(DataFrame.unionByName, found)
 
 
-def _block_overlaps(docs: DataFrame, kept: DataFrame, least_cosine: float, least_share: float, least_with_answer: float) -> DataFrame:
+def _block_overlaps(docs: DataFrame, kept: DataFrame, least_cosine: float, least_share: float, least_with_answer: float, least_words: int) -> DataFrame:
     """:func:`benchmark_overlaps` for passages that fit a worker's memory."""
-    items = sorted((r["item_id"], r["text"]) for r in kept.collect() if words(r["text"]))
+    items = sorted((r["item_id"], r["text"]) for r in kept.collect() if len(words(r["text"])) >= max(1, least_words))
     number = {w: i for i, w in enumerate(sorted({w for _, text in items for w in words(text)}), 1)}
     frequency = document_frequencies(docs, number)
     weight = np.maximum(np.log((frequency[0] + 1) / (frequency + 0.5)), 0.01)

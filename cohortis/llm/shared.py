@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute
@@ -18,12 +19,33 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+#: For each open :func:`scratch_tables` block, the folders that :func:`stored` wrote in it.
+_open_blocks: list[list[str]] = []
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[list[str]]:
+    """Deletes the tables that :func:`stored` writes within the block when it ends; nothing may read them later.
+
+    Yields the list of their folders; other folders that this run has made may be added.
+    """
+    _open_blocks.append([])
+    try:
+        yield _open_blocks[-1]
+    finally:
+        for path in _open_blocks.pop():
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 
     Later steps read files instead of recomputing, and a lost executor costs no more than its own tasks.
     """
     path = new_run_dir(df.sparkSession, label)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -64,8 +86,7 @@ def map_texts(
                 yield pa.RecordBatch.from_arrays(columns, names=keep + list(types))
 
     kept = df.select(*keep, F.col(text).cast("string").alias("_text"))
-    full = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema.fields[:-1])
-    return kept.mapInArrow(run, f"{full}, {schema}")
+    return kept.mapInArrow(run, StructType([*kept.schema.fields[:-1], *StructType.fromDDL(schema).fields]))
 
 
 #: Bytes of text worked on at once in a Python worker; a longer single text is a run of its own.
