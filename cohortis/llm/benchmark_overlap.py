@@ -1,17 +1,23 @@
 """Benchmark passages in training documents, verbatim or paraphrased.
 
-Passages and windows of documents are compared by the cosine of their TF-IDF
-vectors, with word weights from the whole corpus.  An index from words to
-passages finds the near ones exactly, however many passages there are.  They
-are verified: most of the passage's words must follow in the document in the
-same order, or half of them along with its answer, the passage's last words.
-
-Blocks of the benchmark, with their index, go to every worker; the documents
+Passages span a latent semantic space: the singular vectors of their TF-IDF
+matrix, found by a randomised decomposition in the executors, with word weights
+from the whole corpus.  Windows of the documents are projected into it, and
+those near a passage by cosine are candidates.  A space has as many directions
+as passages, so none is lost, and larger benchmarks have several spaces.
+
+Candidates are verified by longest common subsequences: within each clause of
+the passage, most of the weight must follow in the document in the same order,
+or somewhat less along with the passage's answer, its last words.  The order of
+the clauses is free.
+
+Blocks of the benchmark, with their spaces, go to every worker; the documents
 are read twice for each and never shuffled.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -19,8 +25,9 @@ from functools import reduce
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortis.llm.shared import runs
@@ -29,6 +36,9 @@ from cohortis.llm.shared import runs
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
 _WORD, _SPLIT_WORD = re.compile(r"[^\W_]+"), re.compile(rf"[^\W_{_UNSPACED}]+|(?!_)\w")
 _HAS_UNSPACED = re.compile(f"[{_UNSPACED}]")
+_CLAUSE_END = re.compile("[.,;:!?\\n\u3002\uff0c\u3001\uff1b\uff1a\uff01\uff1f]+")
+#: Directions of a latent space, and passages in it; words in a cell, where windows begin; least part of a passage in one.
+RANK, CELL, LEAST_HELD = 64, 8, 0.3
 #: Parts of shorter passages cannot be told from chance; only their whole word sequence counts.
 LEAST_WORDS = 8
 #: Words at a passage's end that count as its answer.
@@ -43,6 +53,21 @@ def words(text: str) -> list[str]:
     return (_SPLIT_WORD if split else _WORD).findall(text.lower())
 
 
+def clauses(text: str) -> list[list[str]]:
+    """The words of a text, cut at punctuation; clauses of under five words join the one before, long ones are halved."""
+    joined: list[list[str]] = []
+    for part in filter(None, map(words, _CLAUSE_END.split(text))):
+        if joined and min(len(part), len(joined[-1])) < 5:
+            joined[-1] += part
+        else:
+            joined.append(part)
+    cut = []
+    for clause in joined:
+        parts = -(-len(clause) // 12)
+        cut += [clause[len(clause) * i // parts : len(clause) * (i + 1) // parts] for i in range(parts)]
+    return cut
+
+
 def word_numbers(texts: list[str], number: dict[str, int], gap: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all words, 0 if not in ``number``, and where each text begins; ``gap`` times -1 follows each text."""
     parts, starts, at = [], [], 0
@@ -77,107 +102,137 @@ def document_frequencies(docs: DataFrame, number: dict[str, int]) -> np.ndarray:
     return frequency
 
 
-class Passages:
-    """The benchmark's passages with what is needed to find them in texts.
+def singular_directions(matrix: np.ndarray, rank: int, seed: int = 1) -> np.ndarray:
+    """The strongest right singular directions of ``matrix``, up to ``rank``, a column each, by random projection."""
+    width = min(rank, *matrix.shape)
+    sample = matrix @ np.random.default_rng(seed).normal(size=(matrix.shape[1], width))
+    for _ in range(2):
+        sample = matrix @ (matrix.T @ np.linalg.qr(sample)[0])
+    basis = np.linalg.qr(sample)[0]
+    _, sizes, directions = np.linalg.svd(basis.T @ matrix, full_matrices=False)
+    return directions[sizes > 1e-9 * max(sizes.max(initial=0), 1e-300)].T
+
+
+class LatentSpace:
+    """Passages and words as vectors of one latent space.
 
-    A passage's telling words are the rarer half of its own, so even one copied into most documents has some.  Each
-    telling word lists its passages, in groups that bound how many are met at once.
+    A passage's vector has the rarer half of its own words, so even one copied into most documents has some.
     """
 
-    def __init__(self, items: list[tuple[int, str]], number: dict[str, int], weight: np.ndarray, group: int = 256):
-        self.number, self.ids = number, np.array([i for i, _ in items], np.int64)
+    def __init__(self, items: list[int], passages: list[np.ndarray], weight: np.ndarray, rank: int):
+        told = []
+        for words_ in passages:
+            own, times = np.unique(words_, return_counts=True)
+            rare = np.argsort(-weight[own], kind="stable")[: -(-len(own) // 2)]
+            told.append((own[rare], times[rare] * weight[own[rare]]))
+        self.words = np.unique(np.concatenate([own for own, _ in told]))
+        matrix = np.zeros((len(items), len(self.words)))
+        for i, (own, parts) in enumerate(told):
+            matrix[i, np.searchsorted(self.words, own)] = parts / np.linalg.norm(parts)
+        directions = singular_directions(matrix, rank)
+        # A word's vector has its weight; that of a passage is as long as what the space holds of it.
+        self.vectors = np.vstack([np.zeros(directions.shape[1]), directions * weight[self.words, None]]).astype(np.float32)
+        self.passages = (matrix @ directions).astype(np.float32)
+        self.lengths = np.array([np.linalg.norm(parts) for _, parts in told], np.float32)
+        self.items = np.array(items)
+        widths = np.array([CELL << max(1, -(-(len(p) + CELL - 1) // CELL) - 1).bit_length() for p in passages])
+        self.by_width = [(int(w), np.flatnonzero(widths == w)) for w in np.unique(widths)]
+
+    def near(self, ids: np.ndarray, least_cosine: float) -> Iterator[tuple[int, int, int, float]]:
+        """Stretches of ``ids`` that may hold a passage: its number, where it begins and ends, and the cosine.
+
+        Windows begin at every cell and are wide enough for one of them to hold the whole passage.
+        """
+        row = np.searchsorted(self.words, ids)
+        row[row == len(self.words)] = 0
+        at = np.flatnonzero(self.words[row] == ids)
+        if not len(at):
+            return
+        cell, first = np.unique(at // CELL, return_index=True)
+        sums = np.zeros((-(-len(ids) // CELL), self.vectors.shape[1]), np.float32)
+        sums[cell] = np.add.reduceat(self.vectors[row[at] + 1], first, axis=0)
+        cells = 1
+        for width, members in self.by_width:
+            while cells * CELL < width:
+                sums[:-cells] += sums[cells:]
+                cells *= 2
+            size = np.linalg.norm(sums, axis=1)
+            some = np.flatnonzero(size)
+            dot = sums[some] @ self.passages[members].T
+            held = dot / self.lengths[members]
+            cosine = dot / size[some, None]
+            # A window that holds nearly all of a passage counts whatever else is in it.
+            start, member = np.nonzero((held >= LEAST_HELD) & (cosine >= least_cosine) | (held >= 0.9))
+            best: dict[tuple[int, int], tuple[int, int, float]] = {}
+            for i, m, value in zip(some[start].tolist(), member.tolist(), cosine[start, member].tolist()):
+                key = (m, i * CELL // (width // 2))  # near starts are one stretch
+                low, high, most = best.get(key, (i, i, 0.0))
+                best[key] = (min(low, i), max(high, i), max(most, value))
+            for (m, _), (low, high, most) in best.items():
+                yield int(self.items[members[m]]), low * CELL, high * CELL + width, min(1.0, most)
+
+
+class Passages:
+    """The benchmark's passages with what is needed to find them in texts."""
+
+    def __init__(self, items: list[tuple[int, str]], number: dict[str, int], weight: np.ndarray, spaces: list[LatentSpace]):
+        self.number, self.spaces = number, spaces
+        self.ids = [i for i, _ in items]
         self.words = [word_numbers([text], number)[0] for _, text in items]
-        self.sizes = np.array([len(w) for w in self.words], np.int64)
-        self.widths = np.array([max(16, 1 << (len(w) - 1).bit_length()) for w in self.words], np.int64)
+        self.gap = max((width for space in spaces for width, _ in space.by_width), default=0)
         self.places: list[dict[int, int]] = []
-        for w in self.words:
-            masks: dict[int, int] = defaultdict(int)
-            for at, word in enumerate(w.tolist()):
-                masks[word] |= 1 << at
+        self.open_bits: list[int] = []
+        self.weights: list[np.ndarray] = []
+        for _, text in items:
+            masks, weights, bits, at = defaultdict(int), [], 0, 0
+            for clause in clauses(text):
+                for word in clause:
+                    masks[number[word]] |= 1 << at
+                    weights.append(weight[number[word]])
+                    bits |= 1 << at
+                    at += 1
+                weights.append(0.0)  # a bit between clauses, where carries end
+                at += 1
             self.places.append(dict(masks))
-        self.groups = [self._listed(range(i, min(i + group, len(items))), weight) for i in range(0, len(items), group)]
-
-    def _listed(self, items: range, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Where each word's entries begin, and the entries: a passage, and the word's part in its squared length."""
-        word, item, part = [], [], []
-        for i in items:
-            own = np.unique(self.words[i])
-            own = own[np.argsort(-weight[own], kind="stable")][: -(-len(own) // 2)]
-            word.append(own)
-            item.append(np.full(len(own), i))
-            part.append(weight[own] ** 2 / (weight[own] ** 2).sum())
-        order = np.argsort(np.concatenate(word), kind="stable")
-        # Gaps have the number -1 and meet the last, empty entry.
-        begins = np.concatenate([[0], np.cumsum(np.bincount(np.concatenate(word), minlength=len(weight) + 1))])
-        return begins, np.concatenate(item)[order], np.concatenate(part)[order]
-
-    def in_order(self, item: int, text: list[int]) -> int:
-        """A bit for each of the passage's words, 0 for those in the longest common subsequence with ``text``."""
-        state = full = (1 << len(self.words[item])) - 1
+            self.open_bits.append(bits)
+            self.weights.append(np.array(weights))
+
+    def missing(self, item: int, text: list[int]) -> np.ndarray:
+        """True for each bit whose word is not in its clause's longest common subsequence with ``text``."""
         places = self.places[item]
+        state = words_ = self.open_bits[item]
         for word in text:
             if met := state & places.get(word, 0):
-                state = ((state + met) | (state - met)) & full
-        return state
-
-    def near(self, ids: np.ndarray, group: tuple[np.ndarray, ...], least_cosine: float) -> Iterator[tuple[int, int, int, float]]:
-        """Stretches of ``ids`` that may hold a passage: the passage, first and last start, and the cosine.
-
-        The cosine is that of the passage and its own words in the window, whatever stands between them.  A window
-        begins at every telling word; near starts are one stretch.
-        """
-        begins, items, parts = group
-        number = np.diff(begins)[ids]
-        at = np.flatnonzero(number)
-        number = number[at]
-        entry = np.repeat(begins[ids[at]] - np.concatenate([[0], np.cumsum(number)[:-1]]), number) + np.arange(number.sum())
-        if not len(entry):
-            return
-        item, at = items[entry], np.repeat(at, number)
-        apart = len(ids) + int(self.widths.max())
-        key = item * apart + at
-        order = np.argsort(key, kind="stable")
-        key, item, at = key[order], item[order], at[order]
-        sums = np.concatenate([[0], np.cumsum(parts[entry[order]])])
-        held = sums[np.searchsorted(key, key + self.widths[item])] - sums[:-1]
-        some = np.flatnonzero(held >= least_cosine**2 - 1e-9)
-        if not len(some):
-            return
-        item, at, held = item[some], at[some], held[some]
-        cell = at // (self.widths[item] // 4)
-        first = np.flatnonzero(np.concatenate([[True], (np.diff(item) != 0) | (np.diff(cell) != 0)]))
-        last = np.append(first[1:], len(at)) - 1
-        cosine = np.sqrt(np.minimum(1, np.maximum.reduceat(held, first)))
-        yield from zip(item[first].tolist(), at[first].tolist(), at[last].tolist(), cosine.tolist())
+                state = ((state + met) | (state - met)) & words_
+        size = len(self.weights[item])
+        return np.unpackbits(np.frombuffer(state.to_bytes(-(-size // 8), "little"), np.uint8), count=size, bitorder="little").astype(bool)
 
     def find(self, texts: list[str], least_cosine: float, least_share: float, least_with_answer: float) -> list[list[dict]]:
         """For each text the passages it holds."""
         found: list[dict[int, dict]] = [{} for _ in texts]
-        if not self.groups:
-            return [[] for _ in texts]
-        gap = int(self.widths.max())
-        ids, starts = word_numbers(texts, self.number, gap)
-        ends = np.append(starts[1:], len(ids)) - gap
-        for group in self.groups:
-            for piece in range(0, len(ids), PIECE_WORDS):
-                for item, first, last, cosine in self.near(ids[piece : piece + PIECE_WORDS + gap], group, least_cosine):
-                    text = int(np.searchsorted(starts, piece + first, side="right")) - 1
-                    begin = max(int(starts[text]), piece + first - int(self.sizes[item]))
-                    end = min(int(ends[text]), piece + last + int(self.widths[item]))
-                    self._verify(found[text], item, ids[begin:end], cosine, least_share, least_with_answer)
+        ids, starts = word_numbers(texts, self.number, self.gap)
+        ends = np.append(starts[1:], len(ids)) - self.gap
+        for piece in range(0, len(ids), PIECE_WORDS):
+            part = ids[piece : piece + PIECE_WORDS + self.gap]
+            for space in self.spaces:
+                for item, begin, end, cosine in space.near(part, least_cosine):
+                    # A window may begin in the gap before its text or end in the next gap.
+                    text = int(np.searchsorted(starts, piece + end - 1, side="right")) - 1
+                    if starts[text] >= piece + end or text and ends[text - 1] > piece + begin:
+                        text -= 1
+                    around = ids[max(int(starts[text]), piece + begin) : min(int(ends[text]), piece + end)]
+                    self._verify(found[text], item, around, cosine, least_share, least_with_answer)
         return [list(of_text.values()) for of_text in found]
 
     def _verify(self, found, item, around, cosine, least_share, least_with_answer) -> None:
-        number, size = int(self.ids[item]), len(self.words[item])
-        if found.get(number, {}).get("share", 0) >= least_share:
-            return
+        number, size = self.ids[item], len(self.words[item])
         if size < LEAST_WORDS:
             if len(around) >= size and (np.lib.stride_tricks.sliding_window_view(around, size) == self.words[item]).all(1).any():
                 found[number] = {"item_id": number, "cosine": cosine, "share": 1.0, "answer": True}
             return
-        missing = self.in_order(item, around.tolist())
-        share = 1 - missing.bit_count() / size
-        answered = (missing >> (size - ANSWER_WORDS)).bit_count() <= 1
+        missing, weights = self.missing(item, around.tolist()), self.weights[item]
+        share = 1 - float(weights[missing].sum() / weights.sum())
+        answered = int(missing[weights > 0][-ANSWER_WORDS:].sum()) <= 1
         if share >= least_share or share >= least_with_answer and answered:
             if share > found.get(number, {}).get("share", 0):
                 found[number] = {"item_id": number, "cosine": cosine, "share": share, "answer": answered}
@@ -187,9 +242,9 @@ def benchmark_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
     least_cosine: float = 0.35,
-    least_share: float = 0.8,
-    least_with_answer: float = 0.6,
-    block_passages: int = 20_000,
+    least_share: float = 0.55,
+    least_with_answer: float = 0.45,
+    block_passages: int = 4096,
     least_words: int = 1,
 ) -> DataFrame:
     """A row for each document and benchmark passage it holds: ``doc_id``, ``item_id``, ``cosine``, ``share``, ``answer``.
@@ -197,9 +252,11 @@ def benchmark_overlaps(
     ``benchmark`` has ``item_id`` and ``text``; passages without words, null ones included, are ignored, and those
     of fewer than eight words match only where all of them follow one another.
     Workers hold about ``block_passages`` of them at a time: a larger benchmark is searched for in blocks, each of which
-    reads the documents anew.  ``share`` is the part of the passage's words that follow in the document in order:
-    ``least_share`` makes a match, or ``least_with_answer`` together with the passage's last words (``answer``).
-    Null and empty documents match nothing; repeated rows match alike; other columns are ignored.
+    reads the documents anew.  ``share`` is the part of the passage that follows in the document in the order of each
+    clause, by the weight of its words: ``least_share`` makes a match, or ``least_with_answer`` together with the
+    passage's last words (``answer``).  Passages of fewer than ``least_words`` words are left out.
+    Null and empty documents match nothing; texts of any length are searched whole; repeated rows match alike; other
+    columns are ignored.  Without documents or passages the result is empty.
     """
     kept = benchmark.select("item_id", F.col("text").cast("string")).where("text is not null")
     blocks = max(1, -(-kept.count() // block_passages))
@@ -208,13 +265,27 @@ def benchmark_overlaps(
     return reduce(DataFrame.unionByName, found)
 
 
+def _latent_spaces(spark: SparkSession, items: list[tuple[int, str]], number: dict[str, int], weight: np.ndarray) -> list[LatentSpace]:
+    """A latent space for every :data:`RANK` passages, each made by a task."""
+    if not items:
+        return []
+
+    def fit(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        space = LatentSpace(rows["item"].tolist(), [np.array(w) for w in rows["words"]], weight, RANK)
+        return pd.DataFrame({"space": [key[0]], "data": [pickle.dumps(space)]})
+
+    rows = [(i // RANK, i, word_numbers([text], number)[0].tolist()) for i, (_, text) in enumerate(items)]
+    fitted = spark.createDataFrame(rows, "space int, item int, words array<long>").groupBy("space").applyInPandas(fit, "space int, data binary")
+    return [pickle.loads(r["data"]) for r in sorted(fitted.collect())]
+
+
 def _block_overlaps(docs: DataFrame, kept: DataFrame, least_cosine: float, least_share: float, least_with_answer: float, least_words: int) -> DataFrame:
     """:func:`benchmark_overlaps` for passages that fit a worker's memory."""
     items = sorted((r["item_id"], r["text"]) for r in kept.collect() if len(words(r["text"])) >= max(1, least_words))
     number = {w: i for i, w in enumerate(sorted({w for _, text in items for w in words(text)}), 1)}
     frequency = document_frequencies(docs, number)
     weight = np.maximum(np.log((frequency[0] + 1) / (frequency + 0.5)), 0.01)
-    passages = Passages(items, number, weight)
+    passages = Passages(items, number, weight, _latent_spaces(docs.sparkSession, items, number, weight))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

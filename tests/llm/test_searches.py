@@ -62,6 +62,31 @@ def test_benchmark_passages_are_found_verbatim_and_paraphrased(spark):
     assert benchmark_overlaps(table, bench.limit(0)).count() == benchmark_overlaps(table.limit(0), bench).count() == 0
 
 
+def test_changed_passages_are_found_and_others_left_alone(spark):
+    """Every kind of change, against a comparison of all words by hand."""
+    rng = random.Random(9)
+    words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(2, 9))) for _ in range(4000)] + ["the", "of", "and", "is"] * 700
+    items = [". ".join(sentence(rng, words, rng.randrange(6, 20)) for _ in range(3)) for _ in range(100)]
+
+    def changed(item: str, how: str) -> str:
+        text = item.split()
+        some = rng.sample(range(len(text)), len(text) * int(how[-2:]) // 100) if how[-1].isdigit() else []
+        if how.startswith("replace"):
+            text = [rng.choice(words) if i in some else w for i, w in enumerate(text)]
+        if how.startswith("drop"):
+            text = [w for i, w in enumerate(text) if i not in some]
+        return " ".join(text[len(text) // 2 :] + text[: len(text) // 2] if how == "swap" else text)
+
+    kinds = ["replace10", "replace20", "replace30", "drop20", "swap"]
+    docs = [(k * 100 + i, f"{sentence(rng, words, 80)} {changed(item, how)} {sentence(rng, words, 80)}") for k, how in enumerate(kinds) for i, item in enumerate(items)]
+    clean = [(1000 + i, sentence(rng, words, 400)) for i in range(200)]
+    found = benchmark_overlaps(spark.createDataFrame(docs + clean, "doc_id long, text string"), spark.createDataFrame([*enumerate(items)], "item_id long, text string")).collect()
+    pairs = {(r["doc_id"], r["item_id"]) for r in found}
+    for k, how in enumerate(kinds):
+        assert sum((k * 100 + i, i) in pairs for i in range(100)) >= 95, how
+    assert all(doc % 100 == item and doc < 1000 for doc, item in pairs)
+
+
 def test_exact_copies_are_found_however_large_the_benchmark(spark):
     rng = random.Random(5)
     words = ["".join(rng.choices("abcdefghijklmnop", k=rng.randrange(3, 9))) for _ in range(6000)]
