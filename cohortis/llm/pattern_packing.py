@@ -3,7 +3,8 @@
 Most sequences follow patterns of a few document lengths that together fill a
 sequence.  Non-negative least squares finds how often to repeat each pattern
 so that all together use up the corpus's histogram of lengths.  What rounding
-leaves over is packed best fit, longest first.
+leaves over is packed best fit, longest first.  Of several such plans, the one
+of fewest sequences is taken.
 
 Planning sees only the histogram, which has as many bins as a sequence has
 tokens.  Documents then find their places by their rank among those of equal
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations_with_replacement, product
 
 import numpy as np
@@ -94,13 +95,47 @@ def pattern_counts(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     return counts
 
 
+def fitted_patterns(histogram: np.ndarray, grain: int, documents: int) -> list[tuple[list[int], float]]:
+    """Patterns of two to ``documents`` lengths that fill a sequence, with repeat counts that fit the histogram."""
+    capacity = len(histogram) - 1
+    steps = capacity // grain
+    patterns = np.array(
+        [
+            (*[0] * (documents - n), steps - sum(rest), *rest)
+            for n in range(2, documents + 1)
+            for rest in combinations_with_replacement(range(1, steps), n - 1)
+            if steps - sum(rest) >= rest[-1]
+        ]
+    ).reshape(-1, documents)
+    left = histogram[:-1]  # a document as long as a sequence needs no pattern
+    if not len(patterns) or not left.any():
+        return []
+    bin_of = np.maximum(1, (np.arange(capacity) + grain // 2) // grain)
+    counts = pattern_counts(patterns, np.bincount(bin_of, weights=left, minlength=steps + 1)[: steps + 1])
+    return [([int(b) for b in patterns[p] if b], float(counts[p])) for p in np.flatnonzero(counts)]
+
+
+def best_plan(histogram: np.ndarray, grain: int = 16) -> Plan:
+    """The plan of fewest sequences among those that follow patterns of two, three or four documents, or none.
+
+    Patterns can use up short documents that would fill gaps elsewhere, so each set is also tried with a part of its
+    repeats.  All plans are made from the histogram alone, in a few seconds whatever the number of documents.
+    """
+    plans = [Plan(histogram)]
+    for documents in (2, 3, 4):
+        fitted = fitted_patterns(histogram, grain, documents)
+        for share in (1.0, 0.9, 0.75, 0.5):
+            plans.append(Plan(histogram, [(pattern, int(count * share)) for pattern, count in fitted], grain))
+    return min(plans, key=lambda plan: plan.sequences)
+
+
 class Plan:
     """Where the n-th document of each length goes: runs of ranks that fill consecutive sequences."""
 
-    def __init__(self, histogram: np.ndarray, grain: int = 16, documents: int = 4):
+    def __init__(self, histogram: np.ndarray, patterns: Sequence[tuple[list[int], int]] = (), grain: int = 16):
         """``histogram[n]``: documents of n tokens, for n up to the capacity.
 
-        Patterns have at most ``documents`` lengths, which count in steps of ``grain`` tokens, rounded.
+        ``patterns`` are lists of lengths, in steps of ``grain`` tokens, and how often to repeat each at most.
         """
         self.capacity = len(histogram) - 1
         self.left, self.used = histogram.astype(np.int64), np.zeros(len(histogram), np.int64)
@@ -108,7 +143,8 @@ class Plan:
         self._place(self.capacity, self.sequences, 0, int(self.left[-1]))
         self.sequences += int(self.used[-1])
         self.open: dict[int, list[tuple[int, int]]] = defaultdict(list)  # free tokens: (first sequence, how many)
-        self._repeat_patterns(grain, documents)
+        for pattern, count in patterns:
+            self._repeat(pattern, grain, count)
         self._best_fit()
         table = np.array(sorted(self.runs), dtype=np.int64).reshape(-1, 4)
         self.keys, self.first_rank, self.sequence, self.offset = (table[:, 0] << 40) + table[:, 1], *table[:, 1:].T
@@ -119,24 +155,6 @@ class Plan:
             self.used[length] += count
             self.left[length] -= count
 
-    def _repeat_patterns(self, grain: int, documents: int) -> None:
-        steps = self.capacity // grain
-        bin_of = np.maximum(1, (np.arange(self.capacity + 1) + grain // 2) // grain)
-        patterns = np.array(
-            [
-                (*[0] * (documents - n), steps - sum(rest), *rest)
-                for n in range(2, documents + 1)
-                for rest in combinations_with_replacement(range(1, steps), n - 1)
-                if steps - sum(rest) >= rest[-1]
-            ]
-        ).reshape(-1, documents)
-        if not len(patterns) or not self.left.any():
-            return
-        binned = np.bincount(bin_of, weights=self.left, minlength=steps + 1)[: steps + 1]
-        counts = np.floor(pattern_counts(patterns, binned)).astype(np.int64)
-        for p in np.flatnonzero(counts):
-            self._repeat([int(b) for b in patterns[p] if b], grain, int(counts[p]))
-
     def _repeat(self, pattern: list[int], grain: int, count: int) -> None:
         """Up to ``count`` sequences of documents whose lengths round to ``pattern`` and fill the capacity exactly."""
         near = [range(b * grain - grain // 2, b * grain + grain - grain // 2) for b in pattern[1:]]
@@ -192,7 +210,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int =
     histogram = np.zeros(capacity + 1, np.int64)
     for row in pieces.groupBy("length").count().collect():  # at most one row per length
         histogram[row["length"]] = row["count"]
-    plan = Plan(histogram)
+    plan = best_plan(histogram)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
