@@ -27,6 +27,17 @@ class SmallWorld:
         for size in sizes[::-1]:
             self._add_level(order[:size])
 
+    def __getstate__(self) -> dict:
+        """The graph without its vectors, which its owner has; of each level only the members' rows."""
+        members = [np.flatnonzero((graph != NONE).any(1)) for graph in self.levels]
+        return self.__dict__ | {"vectors": None, "levels": [(len(g), m, g[m]) for g, m in zip(self.levels, members)]}
+
+    def __setstate__(self, state: dict) -> None:
+        packed = state["levels"]
+        self.__dict__ = state | {"levels": [np.full((size, 2 * state["links"]), NONE, np.int32) for size, _, _ in packed]}
+        for graph, (_, members, rows) in zip(self.levels, packed):
+            graph[members] = rows
+
     def _add_level(self, members: np.ndarray) -> None:
         """Links ``members``, whose first are those of the level above, in growing batches."""
         graph = np.full((len(self.vectors), 2 * self.links), NONE, np.int32)

@@ -5,7 +5,8 @@ hierarchical small-world graph.  Every vector is searched in every shard: a
 task takes two shards and searches each in the other's graph, so that a link
 has two chances to be found.  Each graph's beam is widened until an audit
 against exact search passes, and for a query whose beam holds nothing but
-links it is widened further, up to an exact search.
+links it is widened further; one with hundreds of links is compared with all
+vectors.
 
 A task reports how many links each vector has and which vectors it joined, not
 the pairs, so that a group of copies costs as many rows as it has members.
@@ -26,28 +27,30 @@ from cohortis.operators.identity import connected_components
 
 #: The least share of links that an audit of a graph accepts, and how many vectors it looks up.
 AUDIT_RECALL, AUDITED = 0.99, 256
+#: The widest beam that is worth a walk through the graph.
+WIDEST = 128
 #: Single precision may put a cosine this far below its value; candidates are verified in double precision.
 ROUNDING = 1e-5
-_BLOCK = 512
+#: Queries compared at a time, in the graph and with all vectors.
+_BLOCK, _DENSE_BLOCK = 512, 64
 
 
-def exact_matches(vectors: np.ndarray, queries: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) pairs of cosine ``floor`` or more, by comparing all."""
-    found = [np.nonzero(queries[i : i + _BLOCK] @ vectors.T >= floor) for i in range(0, len(queries), _BLOCK)]
-    rows = [r + i * _BLOCK for i, (r, _) in enumerate(found)]
-    return np.concatenate([*rows, np.zeros(0, int)]), np.concatenate([*(c for _, c in found), np.zeros(0, int)])
+def exact_matches(vectors: np.ndarray, queries: np.ndarray, floor: float) -> int:
+    """How many (query, vector) pairs have a cosine of ``floor`` or more, by comparing all."""
+    return sum(int((queries[i : i + _BLOCK] @ vectors.T >= floor).sum()) for i in range(0, len(queries), _BLOCK))
 
 
-def matches(index: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """(query, vector) pairs of cosine ``floor`` or more, from the graph.
+def matches(index: SmallWorld, queries: np.ndarray, floor: float, beam: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query, vector) pairs of cosine ``floor`` or more from the graph, and the queries left to compare with all vectors.
 
-    A beam full of matches may hide others: it is doubled for that query, and after three times all vectors are compared.
+    A beam full of matches may hide others: it is widened once for that query.  What is still full then is left, so
+    there are fewer pairs than four beams for each query.
     """
-    rows, columns, left = [], [], np.arange(len(queries))
-    for widened in (beam, 2 * beam, 4 * beam):
-        full = np.zeros(len(left), bool)
+    rows, columns, left = [np.zeros(0, int)], [np.zeros(0, int)], np.arange(len(queries))
+    for widened in (beam, 4 * beam):
         if widened >= len(index.vectors):
             break
+        full = np.zeros(len(left), bool)
         for at in range(0, len(left), _BLOCK):
             part = left[at : at + _BLOCK]
             ids, cosines = index.query(queries[part], widened)
@@ -56,18 +59,29 @@ def matches(index: SmallWorld, queries: np.ndarray, floor: float, beam: int) ->
             rows.append(np.repeat(part, near.sum(1)))
             columns.append(ids[near])
         left = left[full]
-    row, column = exact_matches(index.vectors, queries[left], floor)
-    return np.concatenate([*rows, left[row]]), np.concatenate([*columns, column])
+    return np.concatenate(rows), np.concatenate(columns), left
 
 
 def audited_beam(index: SmallWorld, floor: float) -> int:
-    """The least power-of-two beam, from 16 on, that finds enough of the links of vectors spread over the shard."""
+    """The least power-of-two beam, from 16 on, that finds enough links of audit queries.
+
+    These are vectors spread over the shard, each turned in a random direction until it only just links with its old
+    place.  So there are links to find, no query finds itself, and the weakest links count.  Beyond :data:`WIDEST`,
+    comparing all vectors is quicker than a beam, which is then as wide as the shard.
+    """
     sample = index.vectors[:: max(1, len(index.vectors) // AUDITED)]
-    wanted = len(exact_matches(index.vectors, sample, floor)[0])
-    beam = 16
-    while beam < len(index.vectors) and len(matches(index, sample, floor, beam)[0]) < AUDIT_RECALL * wanted:
+    away = np.random.default_rng(1).normal(size=sample.shape).astype(np.float32)
+    away -= (away * sample).sum(1, keepdims=True) * sample
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    cosine = min(1.0, floor + 2 * ROUNDING)
+    turned = cosine * sample + np.float32((1 - cosine**2) ** 0.5) * away
+    wanted, beam = exact_matches(index.vectors, turned, floor), 16
+    while beam <= min(WIDEST, len(index.vectors)):
+        row, _, left = matches(index, turned, floor, beam)
+        if len(row) + exact_matches(index.vectors, turned[left], floor) >= AUDIT_RECALL * wanted:
+            return beam
         beam *= 2
-    return beam
+    return len(index.vectors)
 
 
 class Shard:
@@ -81,37 +95,81 @@ class Shard:
         self.index = SmallWorld(self.exact)
         self.beam = audited_beam(self.index, floor)
 
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__ = state
+        self.index.vectors = np.ascontiguousarray(self.exact, np.float32)  # the graph travels without them
+
+
+def merge(hub: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``hub``, the smallest node known to be reachable from each, after linking ``one`` and ``other``."""
+    while True:
+        roots = hub[one], hub[other]
+        if (roots[0] == roots[1]).all():
+            return hub
+        low = np.minimum(*roots)
+        hub = hub.copy()
+        for root in roots:
+            np.minimum.at(hub, root, low)
+        while (hub[hub] != hub).any():
+            hub = hub[hub]
+
 
 def shard_links(a: Shard, b: Shard, least: float, same: bool) -> pd.DataFrame:
-    """``id``, ``hub`` and ``links`` of the vectors that the two shards link: a member of its group here, its links' copies."""
-    x, y = matches(b.index, a.index.vectors, least - ROUNDING, b.beam)
-    if same:
-        x, y = np.minimum(x, y)[x != y], np.maximum(x, y)[x != y]
-    else:
-        y2, x2 = matches(a.index, b.index.vectors, least - ROUNDING, a.beam)
-        x, y = np.concatenate([x, x2]), np.concatenate([y, y2])
-    x, y = np.divmod(np.unique(x.astype(np.int64) * len(b.ids) + y), len(b.ids))
-    true = np.concatenate(
-        [np.einsum("nd,nd->n", a.exact[x[i : i + 65536]], b.exact[y[i : i + 65536]]) >= least for i in range(0, len(x), 65536)]
-        or [np.zeros(0, bool)]
-    )
-    x, y = x[true], y[true]
-    ids = np.concatenate([a.ids[x], b.ids[y]])
-    copies = np.concatenate([b.copies[y], a.copies[x]])
-    nodes, at = np.unique(ids, return_inverse=True)
-    one, other = at[: len(x)], at[len(x) :]
-    hub = np.arange(len(nodes))
-    while True:  # the smallest node reachable
-        low = np.minimum(hub[one], hub[other])
-        new = hub.copy()
-        np.minimum.at(new, one, low)
-        np.minimum.at(new, other, low)
-        new = new[new]
-        if (new == hub).all():
-            break
-        hub = new
-    links = np.bincount(at, weights=copies, minlength=len(nodes)).astype(np.int64)
-    return pd.DataFrame({"id": nodes, "hub": nodes[hub], "links": links})
+    """``id``, ``hub`` and ``links`` of the vectors that the two shards link: a member of its group here, its links' copies.
+
+    Vectors with few links are looked up in the graphs.  Those with many, as in a large group of near copies, are
+    compared with all vectors in blocks; their links are counted and joined at once and never listed.
+    """
+    floor = least - ROUNDING
+    x, y, many_a = matches(b.index, a.index.vectors, floor, b.beam)
+    y2, x2, many_b = (y, x, many_a) if same else matches(a.index, b.index.vectors, floor, a.beam)
+    n, m = len(a.ids), len(b.ids)
+    dense_a, dense_b = np.zeros(n, bool), np.zeros(m, bool)
+    dense_a[many_a], dense_b[many_b] = True, True
+    # One shard is its own other side: its nodes are then the same, and each pair is seen from both ends.
+    shift = 0 if same else n
+    links, hub = np.zeros(shift + m, np.int64), np.arange(shift + m)
+
+    pairs = np.unique(np.concatenate([x, x2]).astype(np.int64) * m + np.concatenate([y, y2]))
+    x, y = np.divmod(pairs, m)
+    some = ~dense_a[x] & ~dense_b[y] & ((x < y) | (not same))
+    x, y = x[some], y[some]
+    if len(x):
+        true = np.concatenate([np.einsum("nd,nd->n", a.exact[x[i : i + 65536]], b.exact[y[i : i + 65536]]) >= least for i in range(0, len(x), 65536)])
+        x, y = x[true], y[true]
+        np.add.at(links, x, b.copies[y])
+        np.add.at(links, shift + y, a.copies[x])
+        hub = merge(hub, x, shift + y)
+
+    def compare(queries: np.ndarray, one: Shard, other: Shard, at: int, other_at: int, seen: np.ndarray) -> None:
+        """Counts and joins all links of ``queries`` but those with vectors already ``seen`` to."""
+        nonlocal hub
+        for i in range(0, len(queries), _DENSE_BLOCK):
+            part = queries[i : i + _DENSE_BLOCK]
+            near = one.exact[part] @ other.exact.T >= least
+            if same:
+                near[np.arange(len(part)), part] = False
+            near &= ~seen
+            links[at + part] += near @ other.copies
+            # Within one shard, the other end counts its own links if it has many as well.
+            counted = other.copies > 0 if not same else ~dense_a
+            links[other_at : other_at + len(other.ids)] += np.where(counted, one.copies[part] @ near, 0)
+            while True:  # every query meets the smallest group among its links, and they meet its own
+                groups = hub[other_at : other_at + len(other.ids)]
+                lowest = np.minimum(hub[at + part], np.where(near, groups, len(hub)).min(1))
+                reached = np.where(near, lowest[:, None], len(hub)).min(0)
+                hit = np.flatnonzero(reached < groups)
+                before = hub
+                hub = merge(hub, np.concatenate([at + part, other_at + hit]), np.concatenate([lowest, reached[hit]]))
+                if hub is before:
+                    break
+
+    compare(many_a, a, b, 0, shift, np.zeros(m, bool))
+    if not same:
+        compare(many_b, b, a, shift, 0, dense_a)
+    linked = np.flatnonzero(links)
+    ids = a.ids if same else np.concatenate([a.ids, b.ids])
+    return pd.DataFrame({"id": ids[linked], "hub": ids[hub[linked]], "links": links[linked]})
 
 
 def _usable(vector: Column) -> Column:
@@ -126,7 +184,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, shards: int =
     ``vectors`` has ``vec_id``, unique, and ``embedding``; other columns are ignored.  Rows are linked if their cosine in
     double precision is ``least`` or more.  ``n_links`` counts a row's links, ``component_id`` is the smallest id
     reachable by links and ``kept`` marks the rows whose own it is.  Null and zero vectors and those with null or
-    non-finite components link with nothing, nor do vectors of different lengths.  There are at least ``shards``
+    non-finite components link with nothing, nor do vectors of different lengths.  An empty table gives an empty result.  There are at least ``shards``
     shards, and more if one would exceed ``shard_rows`` vectors.
     """
     rows = stored(

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import pickle
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from cohortis.llm.benchmark_overlap import benchmark_overlaps
 from cohortis.llm.url_lists import judge_captures
-from cohortis.llm.vector_dedup import near_duplicate_vectors
+from cohortis.llm.vector_dedup import Shard, near_duplicate_vectors, shard_links
 
 
 def test_vector_groups_match_brute_force(spark):
@@ -34,6 +38,44 @@ def test_vector_groups_match_brute_force(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+@pytest.mark.parametrize("shards", [1, 2])
+def test_large_groups_of_near_copies_are_counted_without_listing_pairs(shards):
+    """Links, groups and memory of two shards that share a group of near copies, against comparing all."""
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=32)
+    near = lambda n: centre + rng.normal(scale=0.22, size=(n, 32))  # about half of these pairs link
+    vectors = np.concatenate([near(1500), rng.normal(size=(500, 32)), near(1500), rng.normal(size=(500, 32))])
+    rows = pd.DataFrame({"first_id": np.arange(4000) * 3, "copies": rng.integers(1, 4, 4000), "embedding": [*vectors]})
+    parts = [Shard(rows[i::shards], 0.9 - 1e-5) for i in range(shards)]
+    parts = [pickle.loads(pickle.dumps(p)) for p in parts]
+    found = shard_links(parts[0], parts[-1], 0.9, same=shards == 1)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    np.fill_diagonal(linked, False)
+    if shards == 2:  # only links between the two
+        linked[0::2, 0::2] = linked[1::2, 1::2] = False
+    links = linked @ rows["copies"].to_numpy()
+    got = dict(zip(found["id"], found["links"]))
+    assert got == {3 * i: n for i, n in enumerate(links.tolist()) if n}
+    group = np.arange(4000)
+    while (new := np.minimum(group, np.where(linked, group, 4000).min(1))).tolist() != group.tolist():
+        group = new
+    hubs = dict(zip(found["id"], found["hub"]))
+    assert len({(group[i // 3], h) for i, h in hubs.items()}) == len(set(hubs.values())) == len({group[i // 3] for i in hubs})
+
+
+def test_twenty_thousand_near_copies_take_little_memory():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=64) + rng.normal(scale=0.05, size=(20_000, 64))
+    shard = Shard(pd.DataFrame({"first_id": np.arange(20_000), "copies": 1, "embedding": [*vectors]}), 0.9 - 1e-5)
+    tracemalloc.start()
+    found = shard_links(shard, shard, 0.9, same=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found["links"] == 19_999).all() and (found["hub"] == 0).all() and len(found) == 20_000
+    assert peak < 500 << 20
+
+
 def sentence(rng, words, n):
     return " ".join(rng.choices(words, k=n))
 
