@@ -25,8 +25,10 @@ from cohortis.llm.shared import stored
 from cohortis.llm.small_world import SmallWorld
 from cohortis.operators.identity import connected_components
 
-#: The least share of links that an audit of a graph accepts, and how many vectors it looks up.
-AUDIT_RECALL, AUDITED = 0.99, 256
+#: The least share of links to be found, and how many vectors an audit of a graph looks up.
+LEAST_RECALL, AUDITED = 0.99, 256
+#: Links are looked for from both ends, so an audit, which looks from one, may miss the root of what may be missed.
+AUDIT_RECALL = 1 - (1 - LEAST_RECALL) ** 0.5
 #: The widest beam that is worth a walk through the graph.
 WIDEST = 128
 #: Single precision may put a cosine this far below its value; candidates are verified in double precision.
