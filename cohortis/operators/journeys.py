@@ -24,12 +24,12 @@ SESSION_GAP = 1800
 _MICROS = 1_000_000
 
 
-def _installs(rows: DataFrame) -> DataFrame:
+def credited_installs(rows: DataFrame) -> DataFrame:
     """Installs that can be credited: those with a valid time other than 0."""
     return rows.where(F.col("is_install") & F.col("t").isNotNull() & (F.col("t") != 0))
 
 
-def _before(ranges: DataFrame, value: str) -> Column:
+def last_before(value: str) -> Column:
     """The last ``value`` of a device's earlier ranges, from a table with a row per device and range."""
     earlier = Window.partitionBy(*DEVICE_KEYS).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     return F.last(value, ignorenulls=True).over(earlier)
@@ -46,14 +46,14 @@ def nearest_install_credit(rows: DataFrame) -> DataFrame:
     activity = rows.where(~F.col("is_install") & F.col("t").isNotNull()).select(
         *DEVICE_KEYS, range_of, "t", F.lit(1).alias("turn"), "event_name", "event_annotation"
     )
-    installs = _installs(rows).groupBy(*DEVICE_KEYS, "t").agg(F.max(credit).alias("credit")).select(
+    installs = credited_installs(rows).groupBy(*DEVICE_KEYS, "t").agg(F.max(credit).alias("credit")).select(
         *DEVICE_KEYS, range_of, "t", F.lit(0).alias("turn"), "credit"
     )
     # An install also stands at the head of each later range that has activity, until the next install.
     last = installs.groupBy(*DEVICE_KEYS, "range").agg(F.max("credit").alias("credit"))
     ranges = last.unionByName(activity.select(*DEVICE_KEYS, "range").distinct(), allowMissingColumns=True)
     ranges = ranges.groupBy(*DEVICE_KEYS, "range").agg(F.max("credit").alias("credit"))
-    heads = ranges.select(*DEVICE_KEYS, "range", _before(ranges, "credit").alias("credit")).where("credit is not null")
+    heads = ranges.select(*DEVICE_KEYS, "range", last_before("credit").alias("credit")).where("credit is not null")
     placed = activity.unionByName(installs, allowMissingColumns=True).unionByName(heads.withColumn("turn", F.lit(0)), allowMissingColumns=True)
     so_far = Window.partitionBy(*DEVICE_KEYS, "range").orderBy(F.asc_nulls_first("t"), "turn").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -94,7 +94,7 @@ def attribution_history(rows: DataFrame) -> DataFrame:
     span in which the known credit stays the same, ``known_to`` excluded and null for the present one.
     """
     known = (
-        _installs(rows)
+        credited_installs(rows)
         .where("received_at is not null")
         .groupBy(*DEVICE_KEYS, "received_at")
         .agg(F.max(F.struct("t", "network_id", "site_id")).alias("credit"))
