@@ -1,31 +1,48 @@
-"""A small gated recurrent network over word classes, in numpy."""
+"""A small gated recurrent network over words in classes, in numpy."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
 
+#: The score of a place that no word has; its probability is 0.
+NEVER = -1e4
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
 class GatedNetwork:
-    """Predicts the next class of a sequence from all classes before it.
+    """Predicts the next class of a sequence, and the next word within it, from all classes before.
 
-    ``parts`` are the weights: class to gates, state to gates, state to class scores, and the scores' offsets.  The
-    gates are update, reset and candidate.
+    ``shares`` has a row per class and a column per word: the logs of the words' shares, up to a constant, as they are
+    before anything is learned.  A class of one word has that in the first column and -inf in the others.  A word is
+    given as its place in ``shares``, counted row by row.
+
+    ``parts`` are the weights: class to gates, state to gates, state to class scores, the scores' offsets, state to
+    word scores, and their offsets.  The gates are update, reset and candidate.
     """
 
-    def __init__(self, classes: int, size: int = 24, weights: np.ndarray | None = None, seed: int = 1):
-        self.classes, self.size = classes, size
-        shapes = [(classes, 3 * size), (size, 3 * size), (size, classes), (1, classes)]
-        cuts = np.cumsum([a * b for a, b in shapes])
-        self.weights = (
-            np.random.default_rng(seed).normal(0, size**-0.5, cuts[-1]) if weights is None else np.array(weights)
-        ).astype(np.float32)
-        self.parts = [p.reshape(s) for p, s in zip(np.split(self.weights, cuts[:-1]), shapes)]
+    def __init__(self, shares: np.ndarray, size: int = 24, weights: np.ndarray | None = None, seed: int = 1):
+        self.classes, self.slots, self.size = *shares.shape, size
+        self.shared = np.isfinite(shares[:, 1:]).any(1)
+        shapes = [(self.classes, 3 * size), (size, 3 * size), (size, self.classes), (1, self.classes), (*shares.shape, size), (*shares.shape, 1)]
+        cuts = np.cumsum([np.prod(s) for s in shapes])
+        if weights is None:
+            weights = np.random.default_rng(seed).normal(0, size**-0.5, cuts[-1])
+            weights[cuts[3] : cuts[4]] = 0
+            weights[cuts[4] :] = np.maximum(shares - shares.max(1, keepdims=True), NEVER).ravel()
+        self.weights = np.array(weights, np.float32)
+        self.parts = self.split(self.weights, cuts, shapes)
+        self.split_like = lambda values: self.split(values, cuts, shapes)
+
+    @staticmethod
+    def split(values: np.ndarray, cuts: np.ndarray, shapes: list[tuple]) -> list[np.ndarray]:
+        return [p.reshape(s) for p, s in zip(np.split(values, cuts[:-1]), shapes)]
 
     def forward(self, given: np.ndarray, state: np.ndarray):
         """States after each step of ``given``, classes by step and sequence, and what :meth:`backward` needs.
@@ -51,40 +68,76 @@ class GatedNetwork:
         scores -= scores.max(0)
         return scores
 
-    def backward(self, given: np.ndarray, wanted: np.ndarray, counts: np.ndarray, states: np.ndarray, kept: list) -> np.ndarray:
+    def by_class(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The order that sorts ``classes``, and where each class begins in it, with the end after the last."""
+        order = np.argsort(classes.astype(np.uint8 if self.classes <= 256 else np.int64), kind="stable")
+        return order, np.concatenate([[0], np.cumsum(np.bincount(classes, minlength=self.classes))])
+
+    def word_scores(self, words: np.ndarray, counts: np.ndarray, states: np.ndarray) -> Iterator[tuple]:
+        """For each class of several words: its number, the steps that want one of them, and the words' scores there.
+
+        Steps are places in ``words``, counted row by row.  Of each, the state before and the word's column follow.
+        Scores have a row per word and are logs of probabilities up to a constant for each step.
+        """
+        classes, columns = np.divmod(words.ravel(), self.slots)
+        steps = np.flatnonzero(self.shared[classes] & (counts.ravel() > 0))
+        order, starts = self.by_class(classes[steps])
+        steps = steps[order]
+        before = states[1:].transpose(1, 0, 2).reshape(self.size, -1)[:, steps]
+        for c, (start, end) in enumerate(pairwise(starts.tolist())):
+            if start < end:
+                state = before[:, start:end]
+                scores = self.parts[4][c] @ state
+                scores += self.parts[5][c]
+                scores -= scores.max(0)
+                yield c, steps[start:end], state, columns[steps[start:end]], scores
+
+    def backward(self, given: np.ndarray, words: np.ndarray, counts: np.ndarray, states: np.ndarray, kept: list) -> np.ndarray:
         """The gradient of the mean loss over a window; ``counts`` is 0 at steps after a sequence's end."""
         recurrent, output = self.parts[1:3]
         n, gradient = self.size, np.zeros_like(self.weights)
-        d_inputs, d_recurrent, d_output, d_offset = GatedNetwork(self.classes, n, gradient).parts
-        share = counts / max(1, counts.sum())
-        above, every = np.empty_like(states[1:]), np.arange(given.shape[1])
-        for t, classes in enumerate(wanted):  # a step at a time, so that its scores stay in the processor's cache
+        d_inputs, d_recurrent, d_output, d_offset, d_words, d_word_offsets = self.split_like(gradient)
+        tokens = max(1, counts.sum())
+        share = counts / tokens
+        above, every = np.zeros((n, words.size), np.float32), np.arange(given.shape[1])
+        for c, steps, state, columns, error in self.word_scores(words, counts, states):
+            np.exp(error, out=error)
+            error /= error.sum(0) * tokens
+            error[columns, np.arange(len(steps))] -= 1 / tokens
+            d_words[c] = error @ state.T
+            d_word_offsets[c, :, 0] = error.sum(1)
+            above[:, steps] = self.parts[4][c].T @ error
+        above = np.ascontiguousarray(above.reshape(n, *words.shape).transpose(1, 0, 2))
+        for t, classes in enumerate(words // self.slots):  # a step at a time, so that its scores stay in the processor's cache
             error = self.class_scores(states[t + 1])
             np.exp(error, out=error)
             error *= share[t] / error.sum(0)
             error[classes, every] -= share[t]
             d_output += states[t + 1] @ error.T
             d_offset += error.sum(1)
-            above[t] = output @ error
-        d_gates, d_state = np.empty((3 * n, given.shape[1]), np.float32), np.zeros_like(states[0])
+            above[t] += output @ error
+        d_inner, d_state = np.empty((len(given), 3 * n, given.shape[1]), np.float32), np.zeros_like(states[0])
         for t in range(len(given) - 1, -1, -1):
             update, reset, candidate, s = kept[t]
             d = d_state + above[t]
+            d_gates = d_inner[t]
             d_candidate = d * (1 - update) * (1 - candidate * candidate)
             d_gates[:n] = d * (states[t] - candidate) * update * (1 - update)
             d_gates[n : 2 * n] = d_candidate * s * reset * (1 - reset)
             d_gates[2 * n :] = d_candidate
-            chosen = np.zeros((self.classes, given.shape[1]), np.float32)
-            chosen[given[t], every] = 1
-            d_inputs += chosen @ d_gates.T
-            d_gates[2 * n :] *= reset  # as the state's part of the candidate sees it
-            d_recurrent += states[t] @ d_gates.T
-            d_state = d * update + recurrent @ d_gates
-        return np.concatenate([p.ravel() for p in (d_inputs, d_recurrent, d_output, d_offset)])
+            d_scaled = d_gates.copy()
+            d_scaled[2 * n :] *= reset  # as the state's part of the candidate sees it
+            d_recurrent += states[t] @ d_scaled.T
+            d_state = d * update + recurrent @ d_scaled
+        steps, starts = self.by_class(given.ravel())
+        present = starts[:-1] < starts[1:]
+        d_inner = d_inner.transpose(1, 0, 2).reshape(3 * n, -1)[:, steps]
+        d_inputs[present] = np.add.reduceat(d_inner, starts[:-1][present], axis=1).T
+        return gradient
 
 
 def windows(sequences: list[np.ndarray], start: int, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Classes given, wanted and counted, by step and sequence, window after window.
+    """Words given, wanted and counted, by step and sequence, window after window.
 
     ``sequences`` are longest first, so that those that go on are always the first ones.  Each begins after ``start``.
     """
@@ -113,6 +166,7 @@ class Trainer:
         """One pass over ``sequences``, longest first; the state goes on from window to window, the gradient does not."""
         state = np.zeros((self.network.size, len(sequences)), np.float32)
         for given, wanted, counts in windows(sequences, start, steps):
+            given = given // self.network.slots
             states, kept = self.network.forward(given, state[:, : given.shape[1]])
             gradient = self.network.backward(given, wanted, counts, states, kept)
             state = states[-1]
@@ -127,9 +181,13 @@ def log_likelihoods(network: GatedNetwork, sequences: list[np.ndarray], start: i
     """Natural log-probability of each whole sequence; ``sequences`` are longest first."""
     total, state = np.zeros(len(sequences)), np.zeros((network.size, len(sequences)), np.float32)
     for given, wanted, counts in windows(sequences, start, steps):
-        states, _ = network.forward(given, state[:, : given.shape[1]])
+        states, _ = network.forward(given // network.slots, state[:, : given.shape[1]])
         state = states[-1]
-        for t, classes in enumerate(wanted):
+        for _, at, _, columns, scores in network.word_scores(wanted, counts, states):
+            own = scores[columns, np.arange(len(at))]
+            own -= np.log(np.exp(scores, out=scores).sum(0))
+            total[: wanted.shape[1]] += np.bincount(at % wanted.shape[1], own, wanted.shape[1])
+        for t, classes in enumerate(wanted // network.slots):
             scores = network.class_scores(states[t + 1])
             own = scores[classes, np.arange(len(classes))]
             total[: len(classes)] += (own - np.log(np.exp(scores, out=scores).sum(0))) * counts[t]
