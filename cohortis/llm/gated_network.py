@@ -136,15 +136,17 @@ class GatedNetwork:
         return gradient
 
 
-def windows(sequences: list[np.ndarray], start: int, steps: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def windows(sequences: list[np.ndarray], start: int, steps: int, words: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Words given, wanted and counted, by step and sequence, window after window.
 
     ``sequences`` are longest first, so that those that go on are always the first ones.  Each begins after ``start``.
+    A window has ``steps`` steps, or as many more as it takes to hold ``words`` words where few sequences go on.
     """
     lengths = np.array([len(s) for s in sequences])
-    for at in range(0, int(lengths.max(initial=0)), steps):
+    at = 0
+    while at < lengths.max(initial=0):
         live = int((lengths > at).sum())
-        width = min(steps, int(lengths[0]) - at)
+        width = min(max(steps, words // live), int(lengths[0]) - at)
         wanted = np.zeros((width + 1, live), np.int64)
         for i, s in enumerate(sequences[:live]):
             part = s[max(0, at - 1) : at + width]
@@ -152,6 +154,7 @@ def windows(sequences: list[np.ndarray], start: int, steps: int) -> Iterator[tup
         if at == 0:
             wanted[0] = start
         yield wanted[:-1], wanted[1:], (np.arange(at, at + width)[:, None] < lengths[:live]).astype(np.float32)
+        at += width
 
 
 class Trainer:
@@ -180,7 +183,7 @@ class Trainer:
 def log_likelihoods(network: GatedNetwork, sequences: list[np.ndarray], start: int, steps: int = 32) -> np.ndarray:
     """Natural log-probability of each whole sequence; ``sequences`` are longest first."""
     total, state = np.zeros(len(sequences)), np.zeros((network.size, len(sequences)), np.float32)
-    for given, wanted, counts in windows(sequences, start, steps):
+    for given, wanted, counts in windows(sequences, start, steps, words=8192):
         states, _ = network.forward(given // network.slots, state[:, : given.shape[1]])
         state = states[-1]
         for _, at, _, columns, scores in network.word_scores(wanted, counts, states):
