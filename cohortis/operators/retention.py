@@ -157,16 +157,15 @@ def merge_buckets(buckets: DataFrame) -> DataFrame:
 
 
 def retention_from_buckets(merged: DataFrame, *more: str) -> DataFrame:
-    """Install retention from merged :func:`attribution_buckets`, one result for each value of the columns ``more``."""
+    """Install retention from merged :func:`attribution_buckets`, one result for each value of the columns ``more``.
+
+    Buckets that lie together by device need no further shuffle.
+    """
+    install = F.when(F.col("is_install"), F.struct(F.col("hi").alias("t"), "network_id", "site_id"))
+    anchored = merged.withColumn("a", F.max(install).over(Window.partitionBy(*more, *DEVICE_KEYS)))
+    own = ~F.col("is_install") & (F.col("network_id") == F.col("a.network_id")) & (F.col("site_id") == F.col("a.site_id"))
     keys = [*more, *ATTRIBUTION_KEYS]
-    anchors = (
-        merged.where("is_install")
-        .groupBy(*more, *DEVICE_KEYS)
-        .agg(F.max(F.struct(F.col("hi").alias("t"), "network_id", "site_id")).alias("a"))
-        .select(*more, *DEVICE_KEYS, F.col("a.t").alias("install_time"), "a.network_id", "a.site_id")
-    )
-    activity = merged.where("not is_install").drop("is_install")
-    flags = anchors.join(activity, keys, "left").groupBy(*keys).agg(*_flag_aggregates(F.col("install_time")))
+    flags = anchored.where(own).groupBy(*keys).agg(*_flag_aggregates(F.col("a.t")))
     return retained_only(flags).select(*keys, *[F.col(f).cast("int").alias(f) for f in FLAGS])
 
 
