@@ -19,7 +19,7 @@ from cohortis.operators import retention as ret
 from cohortis.operators.events import attribution_rows
 from cohortis.operators.quality import export_line_reason, parse_export_lines
 from cohortis.schema import EVENT_SCHEMA, RETENTION_COLUMNS, RETENTION_SCHEMA
-from cohortis.session import new_run_dir
+from cohortis.session import new_run_dir, unsorted_writes
 from cohortis.sources import files, warehouse
 from cohortis.sources.log import AVRO, day_folder_scan, read_table, tracking_events
 
@@ -59,13 +59,9 @@ def ingest(ev: DataFrame, table_path: str, quarantine_path: str) -> None:
     # lost with its executor, so each write re-reads the source files instead.
     accepted = tagged.where(F.col("reason").isNull()).drop("reason").withColumn("event_time", epoch_seconds("timestamp"))
     rejected = tagged.where(F.col("reason").isNotNull())
-    (
-        accepted.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("d")
-        .parquet(table_path)
-    )
-    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("d").parquet(quarantine_path)
+    with unsorted_writes(ev.sparkSession):
+        for rows, path in ((accepted, table_path), (rejected, quarantine_path)):
+            rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("d").parquet(path)
     # Dynamic overwrite touches only days that have rows; the others of the input get an empty folder.
     good = F.count_if(F.col("reason").isNull())
     for row in tagged.where("d is not null").groupBy("d").agg(good.alias("good"), F.count("*").alias("all")).collect():

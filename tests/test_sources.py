@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, RETENTION_SCHEMA
+from cohortis.session import unsorted_writes
 from cohortis.sources import files, jdbc, log, warehouse
 
 
@@ -188,3 +189,13 @@ def test_backfill_replaces_its_days_only(spark):
     files.replace_day_partitions(spark.createDataFrame([row(days[0], "new")], schema), root, days)
     found = files.tsv_scan(spark, root, RETENTION_SCHEMA, by_day=True).collect()
     assert sorted((r["d"], r["device_id"], r["site_id"]) for r in found) == [("2025-03-01", "new", "NULL"), ("2025-03-09", "old", "NULL")]
+
+
+def test_day_folders_are_written_without_sorting(spark):
+    name = f"unsorted_{os.path.basename(scratch()).replace('-', '_')}"
+    spark.sql(f"CREATE TABLE {name} (n BIGINT, d STRING) USING parquet PARTITIONED BY (d) LOCATION '{scratch()}'")
+    plan = lambda: spark.sql(f"EXPLAIN INSERT INTO {name} SELECT id, CAST(id % 3 AS STRING) FROM range(9)").first()[0]
+    assert "Sort [" in plan()
+    with unsorted_writes(spark):
+        assert "Sort [" not in plan()
+    assert "Sort [" in plan()
