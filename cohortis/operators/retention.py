@@ -169,18 +169,20 @@ def retention_from_buckets(merged: DataFrame, *more: str) -> DataFrame:
     return retained_only(flags).select(*keys, *[F.col(f).cast("int").alias(f) for f in FLAGS])
 
 
-def retention_by_window(ev: DataFrame, days: int) -> DataFrame:
-    """Install retention over each day folder and the ``days`` - 1 calendar days after it, keyed by that day ``d``.
+def day_of(name: str = "d") -> Column:
+    """The calendar date that a day folder is named after, or null."""
+    return F.when(F.col(name).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col(name).try_cast("date"))
 
-    Rows whose ``d`` is no date are left out.  The log is reduced to day buckets once; only these are copied to the
-    windows they belong to.
+
+def retention_of_windows(buckets: DataFrame, days: int, turn: int) -> DataFrame:
+    """Install retention over every ``days``-th window of ``days`` calendar days, keyed by the window's first day ``d``.
+
+    ``buckets`` are :func:`attribution_buckets` by ``d``, a date.  The windows of one ``turn`` hold each bucket once, so
+    turns 0 to ``days`` - 1 make all windows without copies.  Buckets that lie together by device are not shuffled.
     """
-    date = F.when(F.col("d").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col("d").try_cast("date"))
-    dated = ev.where(date.isNotNull())
-    buckets = attribution_buckets(attribution_rows(dated, keep=["d"]), "d")
-    first_days = F.sequence(F.date_sub(date, days - 1), date).cast("array<string>")
-    copied = buckets.withColumn("d", F.explode(first_days)).join(dated.select("d").distinct(), "d", "left_semi")
-    return retention_from_buckets(merge_buckets(copied), "d")
+    into = F.pmod(F.unix_date(day_of()) - turn, F.lit(days))
+    first_day = F.date_sub(day_of(), into).cast("string")
+    return retention_from_buckets(merge_buckets(buckets.withColumn("d", first_day)), "d")
 
 
 def retention_changes(ev: DataFrame, since_micros: int) -> DataFrame:

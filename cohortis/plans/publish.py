@@ -165,12 +165,18 @@ def retention_backfill(spark: SparkSession, root: str, out_root: str | None = No
     Every day's result folder below ``out_root`` is replaced, also by an empty one; folders of other days stay.
     """
     ev = tracking_events(spark, root)
-    run = new_run_dir(spark, "backfill")
+    run, db = run_database(spark, "backfill")
     out_root = out_root or f"{run}/retention"
-    ret.retention_by_window(ev, PUBLISH_WINDOW_DAYS).write.parquet(f"{run}/result")
+    dated = ev.where(ret.day_of().isNotNull())
+    days = [row["d"] for row in dated.select("d").distinct().collect()]  # one per calendar day
+    # Stored by device once, the buckets serve all windows without another shuffle.
+    buckets, parts = ret.attribution_buckets(attribution_rows(dated, keep=["d"]), "d"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = buckets.repartition(parts, *ret.DEVICE_KEYS).write.format("parquet")
+    dealt.bucketBy(parts, *ret.DEVICE_KEYS).saveAsTable(f"{db}.day_buckets")
+    for turn in range(PUBLISH_WINDOW_DAYS):
+        windows = ret.retention_of_windows(spark.table(f"{db}.day_buckets"), PUBLISH_WINDOW_DAYS, turn)
+        windows.where(F.col("d").isin(days)).write.mode("append").parquet(f"{run}/result")
     result = spark.read.parquet(f"{run}/result")
-    named = ev.where(F.col("d").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("d").try_cast("date").isNotNull())
-    days = [row["d"] for row in named.select("d").distinct().collect()]  # one per calendar day
     if not days:
         return result
     files.replace_day_partitions(result, out_root, days)

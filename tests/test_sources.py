@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortis.operators import retention as ret
+from cohortis.operators.events import attribution_rows
 from cohortis.schema import EVENT_COLUMNS, EVENT_SCHEMA, RETENTION_SCHEMA
 from cohortis.session import unsorted_writes
 from cohortis.sources import files, jdbc, log, warehouse
@@ -199,3 +201,21 @@ def test_day_folders_are_written_without_sorting(spark):
     with unsorted_writes(spark):
         assert "Sort [" not in plan()
     assert "Sort [" in plan()
+
+
+def test_windows_of_retention_share_the_dealt_buckets(spark):
+    """Every window's result is that of its own days alone, and buckets that lie by device are not shuffled again."""
+    first = 1740787200  # 2025-03-01
+    row = lambda device, note, day: (
+        "app", device, None, None, "7", "1", "open", "engagement", note, str(first + day * 86400 + day), None, "c1", f"2025-03-{day + 1:02}")
+    ev = spark.createDataFrame([row("a", "install", 0), row("a", None, 1), row("a", None, 9), row("b", "install", 2), row("b", None, 9)], EVENT_SCHEMA)
+    name = f"buckets_{os.path.basename(scratch()).replace('-', '_')}"
+    buckets = ret.attribution_buckets(attribution_rows(ev, keep=["d"]), "d").repartition(4, *ret.DEVICE_KEYS)
+    buckets.write.bucketBy(4, *ret.DEVICE_KEYS).option("path", scratch() + "/t").saveAsTable(name)
+    turns = [ret.retention_of_windows(spark.table(name), 8, turn) for turn in range(8)]
+    assert all("Exchange " not in t._jdf.queryExecution().executedPlan().toString() for t in turns)
+    found = sorted((r["d"], r["device_id"], r["day1"], r["day3_plus"]) for t in turns for r in t.collect())
+    held = lambda day: ev.where(F.col("d").try_cast("date").between(F.date_add(F.lit(day).cast("date"), 0), F.date_add(F.lit(day).cast("date"), 7)))
+    days = sorted({r[0] for r in found})
+    want = [(d, r["device_id"], r["day1"], r["day3_plus"]) for d in days for r in ret.install_retention(attribution_rows(held(d))).collect()]
+    assert found and found == sorted(want)
