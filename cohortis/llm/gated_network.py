@@ -13,7 +13,10 @@ NEVER = -1e4
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """The logistic function of ``x``, in its place."""
+    x = np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class GatedNetwork:
@@ -24,20 +27,25 @@ class GatedNetwork:
     given as its place in ``shares``, counted row by row.
 
     ``parts`` are the weights: class to gates, state to gates, state to class scores, the scores' offsets, state to
-    word scores, and their offsets.  The gates are update, reset and candidate.
+    word scores, and their offsets.  The gates are update, reset and candidate.  Offsets are kept as the weights of one
+    more unit, which is always 1, so that the product with the state adds them.
     """
 
     def __init__(self, shares: np.ndarray, size: int = 24, weights: np.ndarray | None = None, seed: int = 1):
         self.classes, self.slots, self.size = *shares.shape, size
         self.shared = np.isfinite(shares[:, 1:]).any(1)
-        shapes = [(self.classes, 3 * size), (size, 3 * size), (size, self.classes), (1, self.classes), (*shares.shape, size), (*shares.shape, 1)]
+        shapes = [(self.classes, 3 * size), (size, 3 * size), (size + 1, self.classes), (*shares.shape, size + 1)]
         cuts = np.cumsum([np.prod(s) for s in shapes])
         if weights is None:
             weights = np.random.default_rng(seed).normal(0, size**-0.5, cuts[-1])
-            weights[cuts[3] : cuts[4]] = 0
-            weights[cuts[4] :] = np.maximum(shares - shares.max(1, keepdims=True), NEVER).ravel()
+            words = weights[cuts[2] :].reshape(shapes[3])
+            words[:] = 0
+            words[:, :, -1] = np.maximum(shares - shares.max(1, keepdims=True), NEVER)
         self.weights = np.array(weights, np.float32)
-        self.parts = self.split(self.weights, cuts, shapes)
+        self.inputs, self.recurrent, self.outputs, self.words = self.split(self.weights, cuts, shapes)
+        self.parts = [
+            self.inputs, self.recurrent, self.outputs[:size], self.outputs[size:], self.words[:, :, :size], self.words[:, :, size:]
+        ]
         self.split_like = lambda values: self.split(values, cuts, shapes)
 
     @staticmethod
@@ -49,31 +57,45 @@ class GatedNetwork:
 
         A state has a row per unit and a column per sequence, so that parts of it are contiguous.
         """
-        inputs, recurrent = self.parts[0], np.ascontiguousarray(self.parts[1].T)
+        inputs, recurrent = self.inputs, np.ascontiguousarray(self.recurrent.T)
         n, states, kept = self.size, np.empty((len(given) + 1, *state.shape), np.float32), []
         states[0] = state
         for t, classes in enumerate(given):
             x, s = np.ascontiguousarray(inputs[classes].T), recurrent @ states[t]
             gates = _sigmoid(x[: 2 * n] + s[: 2 * n])
             update, reset = gates[:n], gates[n:]
-            candidate = 2 * _sigmoid(2 * (x[2 * n :] + reset * s[2 * n :])) - 1
+            candidate = np.tanh(x[2 * n :] + reset * s[2 * n :])
             states[t + 1] = candidate + update * (states[t] - candidate)
             kept.append((update, reset, candidate, s[2 * n :]))
         return states, kept
 
-    def class_scores(self, state: np.ndarray) -> np.ndarray:
-        """A row per class: logs of the next class's probability after each state, up to a constant for each state."""
-        scores = self.parts[2].T @ state
-        scores += self.parts[3].T
-        scores -= scores.max(0)
-        return scores
+    @staticmethod
+    def after(states: np.ndarray) -> np.ndarray:
+        """A column for the state after each step of each sequence, step by step, with a further unit that is 1."""
+        units = np.ones((states.shape[1] + 1, len(states) - 1, states.shape[2]), np.float32)
+        units[:-1] = states[1:].transpose(1, 0, 2)
+        return units.reshape(len(units), -1)
+
+    def class_scores(self, after: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Some columns of ``after`` at a time, and there a row per class: logs of the next class's probability, up to a constant.
+
+        So few columns that their scores stay in the processor's cache.
+        """
+        output = np.ascontiguousarray(self.outputs.T)
+        # Units lie between -1 and 1. Scores that stay within 80 of 0 have exponentials that a 32-bit number holds.
+        small = np.abs(output).sum(1).max() < 80
+        for at in range(0, after.shape[1], 256):
+            scores = output @ after[:, at : at + 256]
+            if not small:
+                scores -= scores.max(0)
+            yield slice(at, at + 256), scores
 
     def by_class(self, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order that sorts ``classes``, and where each class begins in it, with the end after the last."""
         order = np.argsort(classes.astype(np.uint8 if self.classes <= 256 else np.int64), kind="stable")
         return order, np.concatenate([[0], np.cumsum(np.bincount(classes, minlength=self.classes))])
 
-    def word_scores(self, words: np.ndarray, counts: np.ndarray, states: np.ndarray) -> Iterator[tuple]:
+    def word_scores(self, words: np.ndarray, counts: np.ndarray, after: np.ndarray) -> Iterator[tuple]:
         """For each class of several words: its number, the steps that want one of them, and the words' scores there.
 
         Steps are places in ``words``, counted row by row.  Of each, the state before and the word's column follow.
@@ -83,39 +105,36 @@ class GatedNetwork:
         steps = np.flatnonzero(self.shared[classes] & (counts.ravel() > 0))
         order, starts = self.by_class(classes[steps])
         steps = steps[order]
-        before = states[1:].transpose(1, 0, 2).reshape(self.size, -1)[:, steps]
+        before = after[:, steps]
         for c, (start, end) in enumerate(pairwise(starts.tolist())):
             if start < end:
                 state = before[:, start:end]
-                scores = self.parts[4][c] @ state
-                scores += self.parts[5][c]
+                scores = self.words[c] @ state
                 scores -= scores.max(0)
                 yield c, steps[start:end], state, columns[steps[start:end]], scores
 
     def backward(self, given: np.ndarray, words: np.ndarray, counts: np.ndarray, states: np.ndarray, kept: list) -> np.ndarray:
         """The gradient of the mean loss over a window; ``counts`` is 0 at steps after a sequence's end."""
-        recurrent, output = self.parts[1:3]
         n, gradient = self.size, np.zeros_like(self.weights)
-        d_inputs, d_recurrent, d_output, d_offset, d_words, d_word_offsets = self.split_like(gradient)
+        recurrent, output = self.recurrent, self.outputs[:n]
+        d_inputs, d_recurrent, d_output, d_words = self.split_like(gradient)
+        after = self.after(states)
         tokens = max(1, counts.sum())
-        share = counts / tokens
-        above, every = np.zeros((n, words.size), np.float32), np.arange(given.shape[1])
-        for c, steps, state, columns, error in self.word_scores(words, counts, states):
+        share, wanted = counts.ravel() / tokens, words.ravel() // self.slots
+        above = np.zeros((n, words.size), np.float32)
+        for c, steps, state, columns, error in self.word_scores(words, counts, after):
             np.exp(error, out=error)
             error /= error.sum(0) * tokens
             error[columns, np.arange(len(steps))] -= 1 / tokens
             d_words[c] = error @ state.T
-            d_word_offsets[c, :, 0] = error.sum(1)
-            above[:, steps] = self.parts[4][c].T @ error
-        above = np.ascontiguousarray(above.reshape(n, *words.shape).transpose(1, 0, 2))
-        for t, classes in enumerate(words // self.slots):  # a step at a time, so that its scores stay in the processor's cache
-            error = self.class_scores(states[t + 1])
+            above[:, steps] = self.words[c, :, :n].T @ error
+        for at, error in self.class_scores(after):
             np.exp(error, out=error)
-            error *= share[t] / error.sum(0)
-            error[classes, every] -= share[t]
-            d_output += states[t + 1] @ error.T
-            d_offset += error.sum(1)
-            above[t] += output @ error
+            error *= share[at] / error.sum(0)
+            error[wanted[at], np.arange(error.shape[1])] -= share[at]
+            d_output += after[:, at] @ error.T
+            above[:, at] += output @ error
+        above = np.ascontiguousarray(above.reshape(n, *words.shape).transpose(1, 0, 2))
         d_inner, d_state = np.empty((len(given), 3 * n, given.shape[1]), np.float32), np.zeros_like(states[0])
         for t in range(len(given) - 1, -1, -1):
             update, reset, candidate, s = kept[t]
@@ -185,13 +204,14 @@ def log_likelihoods(network: GatedNetwork, sequences: list[np.ndarray], start: i
     total, state = np.zeros(len(sequences)), np.zeros((network.size, len(sequences)), np.float32)
     for given, wanted, counts in windows(sequences, start, steps, words=8192):
         states, _ = network.forward(given // network.slots, state[:, : given.shape[1]])
-        state = states[-1]
-        for _, at, _, columns, scores in network.word_scores(wanted, counts, states):
+        state, after = states[-1], network.after(states)
+        for _, at, _, columns, scores in network.word_scores(wanted, counts, after):
             own = scores[columns, np.arange(len(at))]
             own -= np.log(np.exp(scores, out=scores).sum(0))
             total[: wanted.shape[1]] += np.bincount(at % wanted.shape[1], own, wanted.shape[1])
-        for t, classes in enumerate(wanted // network.slots):
-            scores = network.class_scores(states[t + 1])
-            own = scores[classes, np.arange(len(classes))]
-            total[: len(classes)] += (own - np.log(np.exp(scores, out=scores).sum(0))) * counts[t]
+        logs, classes = np.empty(wanted.size), wanted.ravel() // network.slots
+        for at, scores in network.class_scores(after):
+            own = scores[classes[at], np.arange(scores.shape[1])]
+            logs[at] = own - np.log(np.exp(scores, out=scores).sum(0))
+        total[: wanted.shape[1]] += (logs.reshape(wanted.shape) * counts).sum(0)
     return total

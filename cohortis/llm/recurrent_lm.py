@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -120,7 +121,7 @@ class Vocabulary:
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Class and place of a text's words and end as one number, the rows of its frequent words, and its other words."""
         words = [*plain_words(text), END]
-        places = np.array([self.place.get(w, -1) for w in words])
+        places = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         codes = self.code_at[places]
         others = np.flatnonzero(places < 0).tolist()
         rest = [words[i] for i in others]
