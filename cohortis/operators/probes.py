@@ -47,6 +47,9 @@ PROBES = {
     "attribution_off_install": attribution_off_install,
 }
 
+# What they look at.
+PROBE_COLUMNS = [*DEVICE_ID_COLUMNS, "network_id", "site_id", "event_annotation"]
+
 
 def probe(ev: DataFrame, day: str, predicate: Column, limit: int | None = None) -> DataFrame:
     """Rows of one day folder breaking an assumption, all columns unchanged.
